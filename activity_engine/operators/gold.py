@@ -102,13 +102,17 @@ def author_weekly_commits(commits: DataFrame) -> DataFrame:
     )
 
 
-_AUTHOR = Window.partitionBy("org", "repo_name", "author_login")
-_REPO = Window.partitionBy("org", "repo_name")
+def _per_author() -> Window:
+    return Window.partitionBy("org", "repo_name", "author_login")
+
+
+def _per_repo() -> Window:
+    return Window.partitionBy("org", "repo_name")
 
 
 def first_active_week(weekly: DataFrame) -> DataFrame:
     """Adds each author's earliest non-null week and their new/returning status."""
-    return weekly.withColumn("first_active_week", F.min("activity_week").over(_AUTHOR)).withColumn(
+    return weekly.withColumn("first_active_week", F.min("activity_week").over(_per_author())).withColumn(
         "contributor_status", contributor_status("activity_week", "first_active_week")
     )
 
@@ -134,7 +138,7 @@ def rank_and_share(totals: DataFrame) -> DataFrame:
     )
     return (
         totals.withColumn("contributor_rank", F.row_number().over(rank))
-        .withColumn("repo_commit_total", F.sum("total_commits").over(_REPO))
+        .withColumn("repo_commit_total", F.sum("total_commits").over(_per_repo()))
         .withColumn("contribution_share", F.col("total_commits") / F.col("repo_commit_total"))
     )
 
@@ -154,14 +158,14 @@ def contributor_behavior(commits: DataFrame) -> DataFrame:
     one row per author.  No join, and the commits are scanned once.
     """
     weekly = first_active_week(author_weekly_commits(commits)).withColumn(
-        "total_commits", F.sum("weekly_commit_count").over(_AUTHOR)
+        "total_commits", F.sum("weekly_commit_count").over(_per_author())
     )
     rank = Window.partitionBy("org", "repo_name").orderBy(
         F.col("total_commits").desc(), F.col("author_login").asc_nulls_last()
     )
     return (
         weekly.withColumn("contributor_rank", F.dense_rank().over(rank))
-        .withColumn("repo_commit_total", F.sum("weekly_commit_count").over(_REPO))
+        .withColumn("repo_commit_total", F.sum("weekly_commit_count").over(_per_repo()))
         .withColumn("contribution_share", F.col("total_commits") / F.col("repo_commit_total"))
         .select(*BEHAVIOR_COLUMNS)
     )

@@ -9,8 +9,9 @@ it on DuckDB and compare.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from activity_engine.functions.timestamps import ISO_INSTANT_PATTERN
+from activity_engine.functions.timestamps import ISO_INSTANT_PATTERN, parse_timestamp
 from activity_engine.operators import silver as ops
 from activity_engine.session import configure
 from activity_engine.sources import tables
@@ -197,6 +198,8 @@ ATTRIBUTED_COMMITS_SQL = with_ctes(
     SILVER_COMMITS_CTES,
     "SELECT org, repo_name, repo_id, sha, author_login FROM silver_commits WHERE author_login IS NOT NULL",
 )
+PARSE_COMMIT_TIMESTAMPS_SQL = f"""SELECT raw_date, {parse_sql('raw_date')} AS parsed
+FROM (SELECT DISTINCT "commit".author.date AS raw_date FROM commit_records)"""
 PROJECT_CONTRIBUTORS_SQL = with_ctes([PROJECT_CONTRIBUTORS_CTE], "SELECT * FROM project_contributors")
 CONTRIBUTORS_WITH_REPO_ID_SQL = with_ctes(
     SILVER_REPOS_CTES + [PROJECT_CONTRIBUTORS_CTE, CONTRIBUTORS_WITH_REPO_ID_CTE],
@@ -327,6 +330,13 @@ def attributed_commits(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def parse_commit_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct commit author date text with the UTC instant it denotes (null if malformed)."""
+    configure(spark)
+    raw = tables.commit_records(spark, data_dir).select(F.col("commit.author.date").alias("raw_date")).distinct()
+    return raw.select("raw_date", parse_timestamp("raw_date").alias("parsed"))
+
+
 def project_contributors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed contributor rows with anonymity flag and contributor key."""
     configure(spark)
