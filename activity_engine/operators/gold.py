@@ -228,3 +228,35 @@ def ordered_report(activity: DataFrame, rows: int = 20) -> DataFrame:
         F.row_number().over(Window.orderBy(*order)).alias("report_rank"),
         "org", "repo_name", "commit_count_30d",
     )
+
+
+# Presentation order of each result for previews; the grain is appended as
+# a tie-break so that a preview is deterministic.
+PRESENTATION_ORDER = {
+    "repositories": [("pushed_at", False), ("repo_name", True), ("org", True), ("repo_id", True)],
+    "repo_activity": [("commit_count_30d", False), ("org", True), ("repo_name", True)],
+    "weekly_trends": [("org", True), ("repo_name", True), ("activity_week", True)],
+    "monthly_trends": [("org", True), ("repo_name", True), ("activity_month", True)],
+    "language_distribution": [("repository_count", False), ("org", True), ("language", True)],
+    "contributor_counts": [("contributor_count_snapshot", False), ("org", True), ("repo_name", True),
+                           ("snapshot_date", True)],
+    "popularity_vs_activity": [("stargazers_count", False), ("org", True), ("repo_name", True),
+                               ("repo_id", True)],
+    "contributor_behavior": [("org", True), ("repo_name", True), ("activity_week", True),
+                             ("contributor_rank", True)],
+}
+
+
+def preview(df: DataFrame, name: str, rows: int = 20) -> DataFrame:
+    """The first ``rows`` rows of a named result in its presentation order.
+
+    Planned as a per-partition top-k (TakeOrderedAndProject), so only
+    ``rows`` rows per partition reach the final merge.
+    """
+    if rows < 0:
+        raise ValueError("rows must not be negative")
+    order = [
+        F.col(c).asc_nulls_last() if up else F.col(c).desc_nulls_last()
+        for c, up in PRESENTATION_ORDER[name]
+    ]
+    return df.orderBy(*order).limit(rows)

@@ -140,14 +140,19 @@ def commits_since(
     as_of: str = DEFAULT_AS_OF,
     days: int = DEFAULT_WINDOW_DAYS,
     ts: str = "commit_timestamp",
+    since: str | None = None,
 ) -> DataFrame:
     """Commits authored at or after ``as_of`` minus ``days`` x 24 hours.
 
+    An explicit ``since`` instant wins over ``as_of`` and ``days``.
     Inclusive, with no upper bound; null timestamps drop.
     """
-    if days < 0:
-        raise ValueError("days must not be negative")
-    cutoff = days_before(as_of_timestamp(as_of), days)
+    if since is not None:
+        cutoff = as_of_timestamp(since)
+    else:
+        if days < 0:
+            raise ValueError("days must not be negative")
+        cutoff = days_before(as_of_timestamp(as_of), days)
     return commits.filter(F.col(ts) >= cutoff)
 
 

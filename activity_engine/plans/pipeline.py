@@ -28,7 +28,7 @@ from activity_engine.plans.gold import (
 )
 from activity_engine.plans.silver import SILVER_COMMITS_CTES, SILVER_CONTRIBUTORS_CTES, with_ctes
 from activity_engine.session import configure, workspace
-from activity_engine.sources import tables
+from activity_engine.sources import landing, tables
 
 DEFAULT_SNAPSHOT = "2026-05-15"
 SILVER_TABLES = ("repositories", "commits", "contributors")
@@ -81,6 +81,23 @@ def run_batch(
     return counts.unionByName(checks)
 
 
+def run_pipeline(
+    spark: SparkSession, root: str, out_root: str, org: str = "*", extract_date: str = "*"
+) -> DataFrame:
+    """The batch job over landed JSON pages under ``root`` (bronze read from the pages).
+
+    ``org`` and ``extract_date`` select snapshots by path (globs allowed), so
+    only those folders are listed and read.
+    """
+    configure(spark)
+    return run_batch(
+        landing.scan_repos(spark, root, org, extract_date),
+        landing.scan_commits(spark, root, org, extract_date),
+        landing.scan_contributors(spark, root, org, extract_date),
+        out_root,
+    )
+
+
 def full_batch_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The batch job over all snapshots of the record tables."""
     configure(spark)

@@ -211,3 +211,25 @@ def test_incremental_merge_resumes_and_rerun_changes_nothing(spark, tmp_path):
     assert (s1.message, s1.first_extract_date, s1.last_extract_date, s1.snapshots_seen) == (
         "first", dt.date(2026, 5, 1), dt.date(2026, 5, 15), 3
     )
+
+
+def test_batch_run_over_landed_pages_equals_run_over_tables(spark, odd_dir, tmp_path):
+    from activity_engine.plans import pipeline
+
+    root = str(tmp_path / "landing")
+    records = {s: tables.read_records(spark, odd_dir, s) for s in ("repos", "commits", "contributors")}
+    land.write_landing(records, root)
+    from_pages = {r.metric: r.value for r in pipeline.run_pipeline(spark, root, str(tmp_path / "a")).collect()}
+    from_tables = {
+        r.metric: r.value
+        for r in pipeline.run_batch(records["repos"], records["commits"], records["contributors"],
+                                    str(tmp_path / "b")).collect()
+    }
+    assert from_pages == from_tables and len(from_pages) == 16
+
+
+def test_explicit_since_wins_over_the_window(spark):
+    rows = [commit("r", "a", "2026-05-01T00:00:00Z"), commit("r", "b", "2026-03-01T00:00:00Z")]
+    flat = silver.flatten_commits(frame(spark, "commits", rows))
+    kept = silver.commits_since(flat, "2026-05-15T00:00:00Z", 1, since="2026-02-01T00:00:00Z")
+    assert kept.count() == 2

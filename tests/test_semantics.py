@@ -189,3 +189,11 @@ def test_empty_names_and_negative_limits_are_errors(spark):
     with pytest.raises(ValueError):
         silver.top_recent_repos(silver.project_repos(frame(spark, "repos", [repo(1, "a")])), -1)
     assert silver.scope_repos(flat, None).count() == 1
+
+
+def test_preview_keeps_presentation_order(spark):
+    repos = _silver_repos(spark, [repo(i, f"r{i}", stars=i) for i in range(1, 30)])
+    activity = gold.repo_activity(silver.silver_commits(silver.flatten_commits(
+        frame(spark, "commits", [commit("r1", "a")])), repos))
+    top = gold.preview(gold.popularity_vs_activity(repos, activity), "popularity_vs_activity", 5).collect()
+    assert [r.stargazers_count for r in top] == [29, 28, 27, 26, 25]
