@@ -100,3 +100,14 @@ def current_table(spark: SparkSession, log_path: str, keys: Sequence[str]) -> Da
     log = spark.read.parquet(log_path)
     latest = first_per_key(log, list(keys), [F.col(_BATCH).desc()])
     return latest.drop(_BATCH)
+
+
+def write_current_table(spark: SparkSession, log_path: str, keys: Sequence[str], table_path: str) -> DataFrame:
+    """Compact a change log into its result table at ``table_path`` and read it back.
+
+    The compaction is an ordered dedup per key (partial WindowGroupLimit
+    before the shuffle) and may run at any time; rerunning it gives the same
+    table.
+    """
+    current_table(spark, log_path, keys).write.mode("overwrite").parquet(table_path)
+    return spark.read.parquet(table_path)
