@@ -95,7 +95,7 @@ popularity_vs_activity AS (
 
 GOLD_COMMIT_CTES = SILVER_COMMITS_CTES
 
-# --- reference SQL of each gold query --------------------------------------
+# --- result SQL of each gold query --------------------------------------
 
 REPO_ACTIVITY_SQL = with_ctes(GOLD_COMMIT_CTES + [REPO_ACTIVITY_CTE], "SELECT * FROM repo_activity")
 WEEKLY_TRENDS_SQL = with_ctes(GOLD_COMMIT_CTES + [WEEKLY_TRENDS_CTE], "SELECT * FROM weekly_trends")

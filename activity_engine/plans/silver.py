@@ -138,7 +138,7 @@ def with_ctes(ctes: list[str], body: str) -> str:
     return "WITH " + ",".join(seen) + "\n" + body
 
 
-# --- reference SQL of each silver query -----------------------------------
+# --- result SQL of each silver query -----------------------------------
 
 PROJECT_REPOS_SQL = with_ctes([PROJECT_REPOS_CTE], "SELECT * FROM project_repos")
 ACTIVE_REPOS_STRICT_SQL = with_ctes(
