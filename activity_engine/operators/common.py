@@ -31,14 +31,6 @@ def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -
     return top_per_group(df, keys, order, 1)
 
 
-def ranked_per_group(
-    df: DataFrame, keys: Sequence[str], order: Sequence[Column], k: int, rank_col: str
-) -> DataFrame:
-    """Like ``top_per_group`` but keeps the 1-based position as ``rank_col``."""
-    w = Window.partitionBy(*keys).orderBy(*order)
-    return df.withColumn(rank_col, F.row_number().over(w)).filter(F.col(rank_col) <= k)
-
-
 def lookup(df: DataFrame, dim: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Equi-join ``df`` with a dimension on ``keys``.
 

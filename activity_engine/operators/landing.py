@@ -22,7 +22,6 @@ from activity_engine.operators.silver import active_repos_lenient
 from activity_engine.sources.schemas import PER_REPO_SOURCES
 
 PAGE_SIZE = 100
-SOURCES = ("repos", "commits", "contributors")
 
 
 # --- paths ---------------------------------------------------------------

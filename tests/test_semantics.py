@@ -197,3 +197,14 @@ def test_preview_keeps_presentation_order(spark):
         frame(spark, "commits", [commit("r1", "a")])), repos))
     top = gold.preview(gold.popularity_vs_activity(repos, activity), "popularity_vs_activity", 5).collect()
     assert [r.stargazers_count for r in top] == [29, 28, 27, 26, 25]
+
+
+def test_hot_key_dedup_keeps_one_exact_survivor(spark):
+    # one commit key repeated thousands of times beside ordinary keys
+    repos = _silver_repos(spark, [repo(1, "hot")])
+    rows = [commit("hot", "same", message=f"m{i:05d}") for i in range(4000)]
+    rows += [commit("hot", f"s{i}") for i in range(200)]
+    flat = silver.flatten_commits(frame(spark, "commits", rows)).repartition(8)
+    got = silver.silver_commits(flat, repos)
+    assert got.count() == 201
+    assert [r.message for r in got.filter("sha = 'same'").collect()] == ["m00000"]
