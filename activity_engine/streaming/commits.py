@@ -80,8 +80,16 @@ def start(
     log_path: str,
     checkpoint: str,
     trigger_available_now: bool = True,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
-    """Start writing a streaming aggregate's updates to a change log."""
+    """Start writing a streaming aggregate's updates to a change log.
+
+    ``state_partitions`` sets the number of state-store partitions of a new
+    checkpoint (a restarted query keeps the number it was created with);
+    by default it is the session's ``spark.sql.shuffle.partitions``.  The
+    query copies the session settings when it starts, so the session's own
+    value is restored right after.
+    """
     spark = updates.sparkSession
     if spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) in (None, ""):
         spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
@@ -92,7 +100,14 @@ def start(
     )
     if trigger_available_now:
         writer = writer.trigger(availableNow=True)
-    return writer.start()
+    if state_partitions is None:
+        return writer.start()
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
 
 
 def current_table(spark: SparkSession, log_path: str, keys: Sequence[str]) -> DataFrame:
