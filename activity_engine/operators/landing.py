@@ -177,15 +177,15 @@ def window_cutoffs(records: DataFrame, days: int = 30) -> DataFrame:
 def landing_reconciliation(commits: DataFrame) -> DataFrame:
     """Per snapshot and repository: landed rows, distinct shas, shas new to the repository.
 
-    Rows are hash-partitioned once on (org, repo, sha); the per-snapshot
-    aggregate and the first-seen window then both run inside those
-    partitions, and only the small per-snapshot figures shuffle again.
+    Rows are first counted per (org, repo, sha, extract_date) with a partial
+    aggregate, so copies of one commit -- however many -- collapse map-side
+    before anything moves.  The first-seen window then sees at most one row
+    per snapshot for each commit, and the per-snapshot figures are a final
+    small aggregate.
     """
     first_seen = Window.partitionBy("org", "repo", "sha")
     per_sha = (
-        commits.select("org", "repo", "sha", "extract_date")
-        .repartition("org", "repo", "sha")
-        .groupBy("org", "repo", "sha", "extract_date")
+        commits.groupBy("org", "repo", "sha", "extract_date")
         .agg(F.count(F.lit(1)).alias("rows"))
         .withColumn("first_date", F.min("extract_date").over(first_seen))
     )

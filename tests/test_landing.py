@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from records import DAY, commit, contributor, frame, repo
 
 from activity_engine.operators import land, landing, merge, silver
-from activity_engine.operators.numbering import number_rows
+from activity_engine.operators.numbering import number_rows, range_sorted
 from activity_engine.sources import landing as pages_io
 from activity_engine.sources import tables
 
@@ -233,3 +233,17 @@ def test_explicit_since_wins_over_the_window(spark):
     flat = silver.flatten_commits(frame(spark, "commits", rows))
     kept = silver.commits_since(flat, "2026-05-15T00:00:00Z", 1, since="2026-02-01T00:00:00Z")
     assert kept.count() == 2
+
+
+def test_number_rows_spreads_exact_copies(spark):
+    # a third of the rows are one record copied over and over
+    rows = [("g", 1, "same")] * 3000 + [("g", i % 50, f"v{i}") for i in range(6000)]
+    df = spark.createDataFrame(rows, "g string, k int, s string")
+    order = [F.col("k").asc(), F.col("s").asc()]
+    per_part = range_sorted(df, ["g"], order, partitions=12).groupBy("__part").count().collect()
+    assert max(r["count"] for r in per_part) < 3000
+    numbered = number_rows(df, ["g"], order, partitions=12)
+    got = numbered.collect()
+    assert sorted(r.position for r in got) == list(range(1, 9001))
+    ordered = [(r.k, r.s) for r in sorted(got, key=lambda r: r.position)]
+    assert ordered == sorted(ordered)
