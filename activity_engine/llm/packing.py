@@ -13,9 +13,11 @@ there are, and Spark deals the documents out to the planned places.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -29,23 +31,35 @@ SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 1
 TOKENIZER_FILE = "word_bpe_49k.json"
 
-# Words whose ids a task remembers, at most.
+# Words, and parts of words, whose ids a worker remembers, at most.
 REMEMBERED_WORDS = 400_000
 
+# Words of printable ASCII but the apostrophe (it begins contractions) and of letters with one code point and one case pair.
+PLAIN_WORD = re.compile("[!-&(-~À-ÖØ-öø-ÿ]+")
+WORD_PART = re.compile("[a-zß-öø-ÿ]+|[0-9]|[^a-z0-9ß-öø-ÿ]+")
+
+# Byte-level vocabularies write printable Latin-1 bytes as themselves and the others as characters from 256 on.
+_PRINTED = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+_OTHERS = [b for b in range(256) if b not in _PRINTED]
+BYTE_LETTERS = {b: chr(b) for b in _PRINTED} | {b: chr(256 + i) for i, b in enumerate(_OTHERS)}
+
 PIECE_SCHEMA = "piece int, start long, length long, ids_crc32 long"
 
 
 class WordTokenizer:
     """Token ids of whole texts, looked up word by word.
 
-    For tokenizers that never join characters across white space, so that a
-    text's ids are those of its words in turn.  Words are split at ASCII white
-    space only; whatever else the tokenizer splits at stays inside a word.
+    For byte-level tokenizers that lower the case, split at white space and
+    into runs of letters, single digits and runs of other characters, so that
+    a text's ids are those of these parts in turn.  Common words are split
+    here and only their new parts tokenized; words with characters for which
+    the split is less plain go through the whole tokenizer.
     """
 
     def __init__(self, path: str) -> None:
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[bytes, bytes] = {}
+        self.parts: dict[str, bytes] = {}
 
     def ids(self, text: str) -> bytes:
         """The ids as little-endian unsigned 32-bit numbers."""
@@ -54,13 +68,34 @@ class WordTokenizer:
         try:
             return b"".join([known[w] for w in words])
         except KeyError:
-            new = list({w for w in words if w not in known})
-        if len(known) + len(new) > REMEMBERED_WORDS:
+            pass
+        found = [known.get(w) or self.learn(w) for w in words]
+        if len(known) > REMEMBERED_WORDS:
             known.clear()
-            new = list(set(words))
-        for w, e in zip(new, self.tokenizer.encode_batch([w.decode("utf-8", "replace") for w in new], add_special_tokens=False), strict=True):
-            known[w] = np.array(e.ids, "<u4").tobytes()
-        return b"".join([known[w] for w in words])
+        if len(self.parts) > REMEMBERED_WORDS:
+            self.parts.clear()
+        return b"".join(found)
+
+    def learn(self, word: bytes) -> bytes:
+        text = word.decode("utf-8", "replace")
+        if PLAIN_WORD.fullmatch(text) and "<|" not in text:
+            parts = self.parts
+            found = b"".join([parts.get(p) or self.learn_part(p) for p in WORD_PART.findall(text.lower())])
+        else:
+            found = np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        self.known[word] = found
+        return found
+
+    def learn_part(self, part: str) -> bytes:
+        letters = part if part.isascii() else "".join(BYTE_LETTERS[b] for b in part.encode())
+        found = self.parts[part] = np.array([t.id for t in self.tokenizer.model.tokenize(letters)], "<u4").tobytes()
+        return found
+
+
+@lru_cache(maxsize=2)
+def word_tokenizer(path: str) -> WordTokenizer:
+    """One per worker process, so that tasks profit from the words of earlier ones."""
+    return WordTokenizer(path)
 
 
 def tokenized_pieces(
@@ -70,7 +105,7 @@ def tokenized_pieces(
     source = docs.select(F.col(id_col).alias("id"), text_of(text_col).alias("text"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = WordTokenizer(tokenizer_path)
+        tokenizer = word_tokenizer(tokenizer_path)
         end = np.array([END_OF_DOCUMENT], "<u4").tobytes()
         size = 4 * sequence_tokens
         for batch in batches:

@@ -85,6 +85,14 @@ def test_documents_round_trip(documents, tokenizer_path):
     assert bins <= first_fit_decreasing([r.length for r in found], 4096)
 
 
+def test_word_ids_equal_whole_text_ids(spark, small_dir, tokenizer_path):
+    ours, plain = packing.WordTokenizer(tokenizer_path), Tokenizer.from_file(tokenizer_path)
+    texts = [r.text or "" for r in spark.read.parquet(f"{small_dir}/documents.parquet").select("text").collect()]
+    texts += ["ÀÉß÷×ÿ Straße_x 3½ ªº don't we'll", "<|startoftext|>a<|x", "e\u0301 \u212a \xa0 a\xa0b \x00 \x7f"]
+    for text in texts:
+        assert np.frombuffer(ours.ids(text), "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids
+
+
 def test_repeated_rows_and_empty_table(documents, tokenizer_path):
     found = packing.pack_documents(documents([(1, "a b")] * 5 + [(None, "c")]), tokenizer_path).collect()
     assert assert_gapless([(r.sequence_id, r.offset, r.length) for r in found], 4096) == 1 and len(found) == 6
