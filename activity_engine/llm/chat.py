@@ -13,6 +13,7 @@ import hashlib
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType
 
 from activity_engine.llm.common import corpus_table, stored, text_of
 
@@ -23,7 +24,7 @@ MARK, MARK_APART = "<|", "< |"
 NO_ROLE = "unknown"
 
 
-@F.arrow_udf("array<binary>")
+@F.arrow_udf(ArrayType(BinaryType()))
 def prefix_digests(turns: pa.Array) -> pa.Array:
     """For each list of turn digests, the digest of every prefix, in one pass."""
     out = []

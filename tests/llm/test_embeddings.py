@@ -46,7 +46,7 @@ def test_links_and_groups(spark, monkeypatch, least, block):
     ]
     rows += [(300 + i, rows[i % 3][1], rows[i % 3][2]) for i in range(60)]  # copies
     rows += [(400 + i, [2 * x for x in rows[i][1]], rows[i][2]) for i in range(3)]  # same direction
-    odd = [None, [], [0.0] * 6, [1.0, None, 0, 0, 0, 0], [float("nan")] * 6, [float("inf")] * 6, [1.0, 2.0], [1.0, 2.0]]
+    odd = [None, [], [0.0] * 6, [1.0, None, 0.0, 0.0, 0.0, 0.0], [float("nan")] * 6, [float("inf")] * 6, [1.0, 2.0], [1.0, 2.0]]
     rows += [(500 + i, v, 1) for i, v in enumerate(odd)] + [(600, rows[0][1], None), (601, rows[0][1], None)]
     found = embeddings.near_duplicate_vectors(spark.createDataFrame(rows, SCHEMA), least)
     assert sorted(map(tuple, found.collect())) == expected(rows, least)
