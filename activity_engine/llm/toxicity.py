@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from activity_engine.llm.common import corpus_table, text_of
+from activity_engine.llm.common import corpus_table, stored, text_of
 
 # Labelled rows that the word model is fitted on, at most.
 TRAINING_DOCUMENTS = 12_000
@@ -175,42 +175,57 @@ class ToxicityModel:
         return 1 / (1 + math.exp(-max(-500.0, min(500.0, total))))
 
 
-def fit_words(rows: dict[str, int], restorer: Restorer) -> tuple[dict[str, float], float]:
-    """Weights of the words that toxic texts use more often, and the bias, by Newton's method."""
-    known: dict[str, tuple[str, ...]] = {}
-    texts = []
-    for text in rows:
-        parts = set(text_parts(text))
-        known.update((p, restorer.words(p)) for p in parts if p not in known)
-        texts.append({w for p in parts for w in known[p]})
-    labels = np.array(list(rows.values()), float)
-    toxic, all_ = Counter(), Counter()
-    for words, label in zip(texts, labels, strict=True):
-        all_.update(words)
-        if label:
-            toxic.update(words)
-    n, share = len(labels), labels.mean() if len(labels) else 0.0
-    if not 0 < share < 1:
-        return {}, math.log((share * n + 1) / ((1 - share) * n + 1))
-    above = {w: k - share * all_[w] for w, k in toxic.items()}
-    strength = {w: d * d / (all_[w] * share * (1 - share)) for w, d in above.items() if d > 0}
-    chosen = sorted((w for w, s in strength.items() if s >= LEAST_CHI_SQUARE), key=lambda w: (-strength[w], w))
-    column = {w: i for i, w in enumerate(chosen[:MODEL_WORDS])}
-    x = np.zeros((n, len(column) + 1))
+def training_words(texts: DataFrame, restorer: Restorer) -> DataFrame:
+    """``(label, words)``: the distinct words that each labelled text stands for."""
+    shared = texts.sparkSession.sparkContext.broadcast(restorer)
+
+    @F.arrow_udf("array<string>")
+    def words(column: pa.Array) -> pa.Array:
+        found = ({w for p in set(text_parts(t.as_py())) for w in shared.value.words(p)} for t in column)
+        return pa.array([sorted(f) for f in found], pa.list_(pa.string()))
+
+    return stored(texts.select("label", words("text").alias("words")), "training-words")
+
+
+def telling_words(texts: DataFrame) -> list[str]:
+    """The words that toxic texts use most clearly more often than others, by chi-square."""
+    n, toxic = texts.agg(F.count(F.lit(1)), F.coalesce(F.sum("label"), F.lit(0))).first()
+    if not 0 < toxic < n:
+        return []
+    share = toxic / n
+    above = F.col("toxic") - share * F.col("n")
+    counts = (
+        texts.select("label", F.explode("words").alias("word"))
+        .groupBy("word")
+        .agg(F.sum("label").alias("toxic"), F.count(F.lit(1)).alias("n"))
+        .withColumn("strength", above * above / (F.col("n") * share * (1 - share)))
+        .filter((above > 0) & (F.col("strength") >= LEAST_CHI_SQUARE))
+    )
+    return [r["word"] for r in counts.orderBy(F.desc("strength"), "word").limit(MODEL_WORDS).collect()]
+
+
+def fit_weights(texts: DataFrame, words: list[str]) -> tuple[dict[str, float], float]:
+    """A weight for each word and the bias, by Newton's method on how often each mix of them occurs."""
+    known = F.array(*map(F.lit, words)).cast("array<string>")
+    mixes = texts.groupBy("label", F.array_intersect("words", known).alias("found")).count().collect()
+    mixes.sort(key=lambda r: (r["label"], r["found"]))
+    column = {w: i for i, w in enumerate(words)}
+    x = np.zeros((len(mixes), len(words) + 1))
     x[:, -1] = 1
-    for row, words in enumerate(texts):
-        x[row, [column[w] for w in words if w in column]] = 1
+    for row, mix in enumerate(mixes):
+        x[row, [column[w] for w in mix["found"]]] = 1
+    labels, times = (np.array([r[k] for r in mixes], float) for k in ("label", "count"))
     penalty = np.full(x.shape[1], 0.05)
     penalty[-1] = 1e-3
     beta = np.zeros(x.shape[1])
-    for _ in range(25):
+    for _ in range(50):
         p = 1 / (1 + np.exp(-np.clip(x @ beta, -30, 30)))
-        slope = x.T @ (labels - p) - penalty * beta
-        step = np.linalg.solve((x.T * (p * (1 - p))) @ x + np.diag(penalty), slope)
+        slope = x.T @ (times * (labels - p)) - penalty * beta
+        step = np.linalg.solve((x.T * (times * p * (1 - p))) @ x + np.diag(penalty), slope)
         beta += np.clip(step, -2, 2)
         if np.abs(step).max() < 1e-6:
             break
-    return dict(zip(column, beta[:-1].tolist(), strict=True)), float(beta[-1])
+    return dict(zip(words, beta[:-1].tolist(), strict=True)), float(beta[-1])
 
 
 def fit_toxicity(
@@ -224,7 +239,7 @@ def fit_toxicity(
     """Fit on ``labels`` (``id_col`` and ``label_col``) and the texts of ``docs``; null labels are left out.
 
     At most ``sample`` labelled rows take part, chosen by the hash of their
-    id; of equal texts one does.
+    id; equal texts count once, as toxic if any is.
     """
     restorer = Restorer(character_costs(docs, text_col))
     chosen = (
@@ -234,8 +249,9 @@ def fit_toxicity(
         .limit(sample)
     )
     rows = docs.join(F.broadcast(chosen), docs[id_col] == chosen["__id"])
-    rows = rows.select(F.col("__id"), text_of(text_col).alias("__text"), "__label").toPandas().sort_values(["__id", "__label"])
-    weights, bias = fit_words(dict(zip(rows["__text"], rows["__label"], strict=True)), restorer)
+    rows = rows.groupBy(text_of(text_col).alias("text")).agg(F.max("__label").alias("label"))
+    texts = training_words(rows, restorer)
+    weights, bias = fit_weights(texts, telling_words(texts))
     return ToxicityModel(restorer, weights, bias)
 
 
