@@ -7,18 +7,23 @@ makes them independent of the session time zone.
 
 from __future__ import annotations
 
+import re
+from datetime import datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The one accepted shape of a timestamp text: date, 'T', time, an optional
-# fraction of 1 to 6 digits, then 'Z' or a +hh:mm / -hh:mm offset of at most
-# 18 hours.  Calendar validity (no 30 February) is checked by the cast.
-ISO_INSTANT_PATTERN = (
-    r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
+# fraction of 1 to 6 digits, then 'Z' or a +hh:mm / -hh:mm offset.  Calendar
+# validity (no 30 February) is checked by the cast.
+_INSTANT = (
+    r"[0-9]{4}-[0-9]{2}-[0-9]{2}"
     r"T([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
     r"(\.[0-9]{1,6})?"
-    r"(Z|[+-](0[0-9]|1[0-7]):[0-5][0-9]|[+-]18:00)$"
+    r"(Z|[+-]([01][0-9]|2[0-3]):[0-5][0-9])"
 )
+# \z is the end of the text; $ would also match before a last line break.
+ISO_INSTANT_PATTERN = rf"^{_INSTANT}\z"
 
 _MICROS_PER_DAY = 86_400_000_000
 _MICROS_PER_WEEK = 7 * _MICROS_PER_DAY
@@ -35,7 +40,13 @@ def parse_timestamp(text: Column | str) -> Column:
     Never fails on bad input.
     """
     c = F.col(text) if isinstance(text, str) else text
-    return F.when(c.rlike(ISO_INSTANT_PATTERN), c.try_cast("timestamp"))
+    zulu = c.endswith("Z")
+    local = F.substring(c, F.lit(1), F.length(c) - F.when(zulu, 1).otherwise(6))
+    minutes = F.substring(c, -5, 2).try_cast("int") * 60 + F.substring(c, -2, 2).try_cast("int")
+    ahead = F.when(zulu, 0).when(F.substring(c, -6, 1) == "+", minutes).otherwise(-minutes)
+    # the offset is applied by arithmetic, since casts take none over 18 hours
+    micros = F.unix_micros(F.concat(local, F.lit("Z")).try_cast("timestamp")) - ahead.cast("long") * 60_000_000
+    return F.when(c.rlike(ISO_INSTANT_PATTERN), F.timestamp_micros(micros))
 
 
 def week_start(ts: Column | str) -> Column:
@@ -49,7 +60,10 @@ def week_start(ts: Column | str) -> Column:
 def utc_date(ts: Column | str) -> Column:
     """Calendar date of ``ts`` in UTC."""
     c = F.col(ts) if isinstance(ts, str) else ts
-    return F.date_from_unix_date(F.floor(F.unix_micros(c) / F.lit(_MICROS_PER_DAY)).cast("int"))
+    micros = F.unix_micros(c)
+    # whole days first: the quotient is then exact even where microseconds exceed a double's precision
+    midnight = micros - F.pmod(micros, F.lit(_MICROS_PER_DAY))
+    return F.date_from_unix_date((midnight / F.lit(_MICROS_PER_DAY)).cast("int"))
 
 
 def date_start(day: Column | str) -> Column:
@@ -100,5 +114,8 @@ def landing_text(ts: Column) -> Column:
 
 
 def as_of_timestamp(as_of: str) -> Column:
-    """A literal instant from ISO text such as ``2026-05-15T00:00:00Z``."""
+    """A literal instant from ISO text such as ``2026-05-15T00:00:00Z``; ``ValueError`` for anything else."""
+    if not re.fullmatch(_INSTANT, as_of):
+        raise ValueError(f"not a timestamp of the form 2026-05-15T00:00:00Z: {as_of!r}")
+    datetime.fromisoformat(as_of[:19])  # an impossible date is a ValueError too
     return parse_timestamp(F.lit(as_of))

@@ -7,13 +7,15 @@ to one row per map task and key before it moves.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from activity_engine.functions.contributors import contributor_status
 from activity_engine.functions.timestamps import activity_period
-from activity_engine.operators.common import lookup
+from activity_engine.operators.common import lookup, top_per_group
+from activity_engine.operators.numbering import number_rows
 from activity_engine.operators.silver import attributed_commits, commits_since
+from activity_engine.session import ensure_checkpoint_dir
 
 TIMELINE_COLUMNS = [
     "org", "repo_name", "author_login", "activity_week", "weekly_commit_count",
@@ -106,10 +108,6 @@ def _per_author() -> Window:
     return Window.partitionBy("org", "repo_name", "author_login")
 
 
-def _per_repo() -> Window:
-    return Window.partitionBy("org", "repo_name")
-
-
 def first_active_week(weekly: DataFrame) -> DataFrame:
     """Adds each author's earliest non-null week and their new/returning status."""
     return weekly.withColumn("first_active_week", F.min("activity_week").over(_per_author())).withColumn(
@@ -131,18 +129,28 @@ def author_total_commits(commits: DataFrame) -> DataFrame:
     )
 
 
-def rank_and_share(totals: DataFrame) -> DataFrame:
-    """Rank (commits descending, login ascending, no ties), repository total and share."""
-    rank = Window.partitionBy("org", "repo_name").orderBy(
-        F.col("total_commits").desc(), F.col("author_login").asc_nulls_last()
-    )
-    return (
-        totals.withColumn("contributor_rank", F.row_number().over(rank))
-        .withColumn("repo_commit_total", F.sum("total_commits").over(_per_repo()))
-        .withColumn("contribution_share", F.col("total_commits") / F.col("repo_commit_total"))
+def _most_first() -> list[Column]:
+    return [F.col("total_commits").desc(), F.col("author_login").asc_nulls_last()]
+
+
+def _with_share(authors: DataFrame, totals: DataFrame) -> DataFrame:
+    """``authors`` with their repository's total over ``totals``, and their share of it."""
+    repo = totals.groupBy("org", "repo_name").agg(F.sum("total_commits").alias("repo_commit_total"))
+    return authors.join(repo, ["org", "repo_name"]).withColumn(
+        "contribution_share", F.col("total_commits") / F.col("repo_commit_total")
     )
 
 
+def rank_and_share(totals: DataFrame) -> DataFrame:
+    """Rank (commits descending, login ascending, no ties), repository total and share.
+
+    Ranks come from ``number_rows`` and totals from a partial aggregate, so no
+    task holds all authors of a repository.
+    """
+    ranked = number_rows(totals, ["org", "repo_name"], _most_first(), "contributor_rank")
+    return _with_share(ranked.withColumn("contributor_rank", F.col("contributor_rank").cast("int")), ranked)
+
+
 def contributor_concentration(commits: DataFrame) -> DataFrame:
     """Each author's total, rank and share of the repository's attributed commits."""
     return rank_and_share(author_total_commits(commits)).select(*CONCENTRATION_COLUMNS)
@@ -151,31 +159,33 @@ def contributor_concentration(commits: DataFrame) -> DataFrame:
 def contributor_behavior(commits: DataFrame) -> DataFrame:
     """Weekly author rows with the author's rank, total and share.
 
-    Equal to joining the timeline with the concentration on (org, repo,
-    author), but computed from the one weekly aggregate with two windows: an
-    author's total is the sum of their weekly counts, and ``dense_rank`` over
-    (total descending, login) ranks authors exactly as ``row_number`` ranks
-    one row per author.  No join, and the commits are scanned once.
+    The weekly counts are written once; authors' totals and ranks come from
+    them, and the join is by author.
     """
-    weekly = first_active_week(author_weekly_commits(commits)).withColumn(
-        "total_commits", F.sum("weekly_commit_count").over(_per_author())
-    )
-    rank = Window.partitionBy("org", "repo_name").orderBy(
-        F.col("total_commits").desc(), F.col("author_login").asc_nulls_last()
-    )
-    return (
-        weekly.withColumn("contributor_rank", F.dense_rank().over(rank))
-        .withColumn("repo_commit_total", F.sum("weekly_commit_count").over(_per_repo()))
-        .withColumn("contribution_share", F.col("total_commits") / F.col("repo_commit_total"))
-        .select(*BEHAVIOR_COLUMNS)
+    ensure_checkpoint_dir(commits.sparkSession)
+    weekly = author_weekly_commits(commits).checkpoint()
+    totals = weekly.groupBy("org", "repo_name", "author_login").agg(
+        F.sum("weekly_commit_count").alias("total_commits")
     )
+    ranked = rank_and_share(totals)
+    return first_active_week(weekly).join(ranked, ["org", "repo_name", "author_login"]).select(*BEHAVIOR_COLUMNS)
 
 
 def top_contributors(commits: DataFrame, k: int = 3) -> DataFrame:
-    """The ``k`` top authors of each repository by attributed commits."""
+    """The ``k`` top authors of each repository by attributed commits.
+
+    Cut to ``k`` authors first, so that only those are ranked and joined with
+    their repository's total.
+    """
     if k < 0:
         raise ValueError("k must not be negative")
-    return contributor_concentration(commits).filter(F.col("contributor_rank") <= k)
+    ensure_checkpoint_dir(commits.sparkSession)
+    totals = author_total_commits(commits).checkpoint()
+    top = top_per_group(totals, ["org", "repo_name"], _most_first(), k)
+    rank = Window.partitionBy("org", "repo_name").orderBy(*_most_first())
+    return _with_share(top.withColumn("contributor_rank", F.row_number().over(rank)), totals).select(
+        *CONCENTRATION_COLUMNS
+    )
 
 
 def weekly_active_authors(timeline: DataFrame) -> DataFrame:
@@ -191,7 +201,7 @@ def weekly_active_authors(timeline: DataFrame) -> DataFrame:
     )
 
 
-def approx_weekly_active_authors(commits: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_weekly_active_authors(commits: DataFrame, rsd: float = 0.02) -> DataFrame:
     """Estimated distinct authors per repository and dated week (HyperLogLog++).
 
     The sketch is merged map-side, so no per-author shuffle is needed.

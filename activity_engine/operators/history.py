@@ -37,10 +37,12 @@ def repo_popularity_history(versions: DataFrame) -> DataFrame:
 def contributor_growth(contributors: DataFrame) -> DataFrame:
     """Contributors per repository listing, split into accounts and anonymous, with growth.
 
-    ``contributors`` are silver contributor rows.  The change is against the
-    previous listing of the same org and repository name; null for the first.
+    ``contributors`` are rows of ``silver.project_contributors``; a person listed
+    twice in a listing counts once.  The change is against the previous listing
+    of the same org and repository name; null for the first.
     """
-    listings = contributors.groupBy("org", "repo_name", "snapshot_date").agg(
+    people = contributors.select("org", "repo_name", "snapshot_date", "contributor_key", "is_anonymous").distinct()
+    listings = people.groupBy("org", "repo_name", "snapshot_date").agg(
         F.count(F.lit(1)).alias("contributors"),
         F.count_if(~F.col("is_anonymous")).alias("accounts"),
         F.count_if(F.col("is_anonymous")).alias("anonymous"),

@@ -138,23 +138,21 @@ def snapshots(files: DataFrame) -> DataFrame:
 def resolve_snapshot(files: DataFrame, org: str | None = None, extract_date: str | date | None = None) -> DataFrame:
     """The snapshot to audit: the requested one, else the greatest org and its latest date.
 
-    Collects the one chosen key to check that it exists; raises
-    ``FileNotFoundError`` naming the requested org or date when it does not.
+    The org is chosen first, so a requested date must exist in it.  Collects
+    the one chosen key; raises ``FileNotFoundError`` naming what is missing.
     """
     snaps = snapshots(files)
-    if org is not None:
-        snaps = snaps.filter(F.col("org") == org)
+    if org is None:
+        org = snaps.agg(F.max("org")).first()[0]
+        if org is None:
+            raise FileNotFoundError("the landing holds no snapshot")
+    snaps = snaps.filter(F.col("org") == org)
     if extract_date is not None:
         snaps = snaps.filter(F.col("extract_date") == F.lit(extract_date).cast("date"))
-    chosen = snaps.orderBy(F.col("org").desc(), F.col("extract_date").desc()).limit(1)
+    chosen = snaps.orderBy(F.col("extract_date").desc()).limit(1)
     if not chosen.take(1):
-        if org is not None and extract_date is not None:
-            raise FileNotFoundError(f"no landed snapshot org={org} extract_date={extract_date}")
-        if org is not None:
-            raise FileNotFoundError(f"no landed snapshot for org={org}")
-        if extract_date is not None:
-            raise FileNotFoundError(f"no landed snapshot with extract_date={extract_date}")
-        raise FileNotFoundError("the landing holds no snapshot")
+        asked = f"org={org}" if extract_date is None else f"org={org} extract_date={extract_date}"
+        raise FileNotFoundError(f"no landed snapshot {asked}")
     return chosen
 
 

@@ -2,16 +2,17 @@
 
 The table lives under a root folder:
 
-* ``versions/extract_date=D/`` -- the whole table after merging snapshot D,
-  written before D is recorded as merged;
+* ``parts/extract_date=D/`` -- one row per key of snapshot D;
 * ``merged/`` -- one small record per merged snapshot date, appended only
-  after its version is completely written.
+  after its part is completely written.
 
-A run merges, in ascending order, the snapshot dates later than the last
-recorded one.  A stop at any point loses nothing: an unrecorded version is
-rewritten on the next run, and a recorded date is never merged again, so a
-rerun changes nothing.  Each merge reads the previous version from Parquet,
-which also cuts the lineage.
+A run merges every snapshot date that is not recorded yet, in ascending order,
+also one that lands late.  Nothing that is written is written again, so a merge
+costs its own snapshot only.  A stop at any point loses nothing: an unrecorded
+part is rewritten on the next run, and a recorded date is never merged again.
+
+The parts are folded into one row per key when the table is read.  Folding does
+not depend on the order in which they were merged.
 """
 
 from __future__ import annotations
@@ -43,24 +44,19 @@ def snapshot_rows(flat: DataFrame, extract_date: date) -> DataFrame:
     )
 
 
-def merge_into(table: DataFrame | None, snapshot: DataFrame) -> DataFrame:
-    """Upsert one snapshot's rows into the table.
+def fold_parts(parts: DataFrame) -> DataFrame:
+    """One row per key from the rows that snapshots gave it.
 
-    New keys are inserted; a key already present keeps its values while its
-    last date and snapshot count move on.  Expressed as a union and one
-    aggregate per key (partial aggregation before the shuffle, no join):
-    the kept values are those of the row with the earliest first date.
+    The values are those of the earliest snapshot; the last date and the number
+    of snapshots cover all.  One aggregate per key, partial before the shuffle.
     """
-    if table is None:
-        return snapshot.select(*TABLE_COLUMNS)
-    both = table.select(*TABLE_COLUMNS).unionByName(snapshot.select(*TABLE_COLUMNS))
-    merged = both.groupBy(*KEYS).agg(
+    folded = parts.groupBy(*KEYS).agg(
         F.min_by(F.struct(*VALUES), F.col("first_extract_date")).alias("v"),
         F.min("first_extract_date").alias("first_extract_date"),
         F.max("last_extract_date").alias("last_extract_date"),
         F.sum("snapshots_seen").cast("long").alias("snapshots_seen"),
     )
-    return merged.select(*KEYS, *[F.col(f"v.{c}").alias(c) for c in VALUES],
+    return folded.select(*KEYS, *[F.col(f"v.{c}").alias(c) for c in VALUES],
                          "first_extract_date", "last_extract_date", "snapshots_seen")
 
 
@@ -72,47 +68,36 @@ def _merged_dates(spark: SparkSession, root: str) -> list[date]:
     return sorted(r["extract_date"] for r in rows)
 
 
-def _version_path(root: str, day: date) -> str:
-    return f"{root}/versions/extract_date={day.isoformat()}"
+def _part_path(root: str, day: date) -> str:
+    return f"{root}/parts/extract_date={day.isoformat()}"
 
 
 def merge_snapshots(
     flat: DataFrame, root: str, max_snapshots: int | None = None, dates: Sequence[date] | None = None
 ) -> list[date]:
-    """Merge the unmerged snapshot dates of ``flat`` into the table under ``root``.
+    """Merge the unmerged snapshot dates of ``flat`` into the table under ``root``, in ascending order.
 
-    Dates are merged in ascending order, each one only if it is later than
-    every merged date.  ``max_snapshots`` stops after that many merges (a
-    planned stop).  Returns the dates merged by this call.  Only the list of
-    snapshot dates is collected to the driver.
+    ``max_snapshots`` stops after that many merges (a planned stop).  Returns
+    the dates merged by this call.  Only the list of snapshot dates is
+    collected to the driver.
     """
     spark = flat.sparkSession
     root = root.rstrip("/")
-    done = _merged_dates(spark, root)
+    done = set(_merged_dates(spark, root))
     available = (
-        sorted(dates)
-        if dates is not None
-        else sorted(r["extract_date"] for r in flat.select("extract_date").distinct().collect())
+        dates if dates is not None else [r["extract_date"] for r in flat.select("extract_date").distinct().collect()]
     )
-    todo = [d for d in available if not done or d > done[-1]]
-    if max_snapshots is not None:
-        todo = todo[:max_snapshots]
-    merged: list[date] = []
-    last = done[-1] if done else None
+    todo = sorted(set(available) - done)[:max_snapshots]
     for day in todo:
-        previous = spark.read.parquet(_version_path(root, last)) if last is not None else None
-        version = merge_into(previous, snapshot_rows(flat, day))
-        version.write.mode("overwrite").parquet(_version_path(root, day))
+        snapshot_rows(flat, day).write.mode("overwrite").parquet(_part_path(root, day))
         spark.createDataFrame([(day,)], "extract_date date").write.mode("append").parquet(f"{root}/merged")
-        merged.append(day)
-        last = day
-    return merged
+    return todo
 
 
 def read_table(spark: SparkSession, root: str) -> DataFrame:
-    """The table as of the last merged snapshot."""
+    """The table as of all merged snapshots."""
     root = root.rstrip("/")
     done = _merged_dates(spark, root)
     if not done:
         raise FileNotFoundError(f"no snapshot has been merged under {root}")
-    return spark.read.parquet(_version_path(root, done[-1])).select(*TABLE_COLUMNS)
+    return fold_parts(spark.read.parquet(*[_part_path(root, day) for day in done])).select(*TABLE_COLUMNS)

@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from activity_engine.operators import history as ops
 from activity_engine.operators import silver as silver_ops
 from activity_engine.plans.silver import (
+    PROJECT_CONTRIBUTORS_CTE,
     PROJECT_REPOS_CTE,
-    SILVER_CONTRIBUTORS_CTES,
+    projected_contributors,
     projected_repos,
-    silver_contributor_rows,
     with_ctes,
 )
 from activity_engine.session import configure
@@ -40,7 +40,7 @@ WINDOW w AS (PARTITION BY org, repo_id ORDER BY extract_date)""",
 )
 
 CONTRIBUTOR_GROWTH_SQL = with_ctes(
-    SILVER_CONTRIBUTORS_CTES,
+    [PROJECT_CONTRIBUTORS_CTE],
     """SELECT org, repo_name, snapshot_date, contributors, accounts, anonymous,
        lag(snapshot_date) OVER w AS previous_snapshot_date,
        contributors - lag(contributors) OVER w AS contributors_change,
@@ -49,7 +49,8 @@ FROM (
   SELECT org, repo_name, snapshot_date, count(*) AS contributors,
          count(*) FILTER (WHERE NOT is_anonymous) AS accounts,
          count(*) FILTER (WHERE is_anonymous) AS anonymous
-  FROM silver_contributors GROUP BY ALL)
+  FROM (SELECT DISTINCT org, repo_name, snapshot_date, contributor_key, is_anonymous FROM project_contributors)
+  GROUP BY ALL)
 WINDOW w AS (PARTITION BY org, repo_name ORDER BY snapshot_date)""",
 )
 
@@ -63,4 +64,4 @@ def repo_popularity_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def contributor_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per repository listing: contributors, accounts and anonymous, with growth."""
     configure(spark)
-    return ops.contributor_growth(silver_contributor_rows(spark, data_dir))
+    return ops.contributor_growth(projected_contributors(spark, data_dir))

@@ -8,12 +8,14 @@ it on DuckDB and compare.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from activity_engine.functions.timestamps import ISO_INSTANT_PATTERN, parse_timestamp
 from activity_engine.operators import silver as ops
-from activity_engine.session import configure
+from activity_engine.session import configure, workspace
 from activity_engine.sources import tables
 
 
@@ -228,12 +230,28 @@ def selected_repos(spark: SparkSession, data_dir: str, limit: int = ops.DEFAULT_
     return ops.silver_repositories(projected_repos(spark, data_dir), limit)
 
 
+def written_table(df: DataFrame, name: str) -> DataFrame:
+    """Write a silver table to a fresh folder and read it back."""
+    path = f"{workspace(df.sparkSession, 'silver')}/{name}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def repo_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The selected repositories as a written table.
+
+    Its size is known when a join with it is planned, so the far larger commit
+    and contributor tables are not shuffled to find out that it is small.
+    """
+    return written_table(selected_repos(spark, data_dir), "repositories")
+
+
 def silver_commit_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ops.silver_commits(flat_commits(spark, data_dir), selected_repos(spark, data_dir))
+    return ops.silver_commits(flat_commits(spark, data_dir), repo_lookup(spark, data_dir))
 
 
 def silver_contributor_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ops.silver_contributors(projected_contributors(spark, data_dir), selected_repos(spark, data_dir))
+    return ops.silver_contributors(projected_contributors(spark, data_dir), repo_lookup(spark, data_dir))
 
 
 # --- jobs -----------------------------------------------------------------
@@ -274,9 +292,9 @@ def repo_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_repositories(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Latest active version of each repository, top 200 per org by push time."""
+    """Write the latest active version of each repository, top 200 per org by push time."""
     configure(spark)
-    return selected_repos(spark, data_dir)
+    return repo_lookup(spark, data_dir)
 
 
 def flatten_commits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -285,25 +303,26 @@ def flatten_commits(spark: SparkSession, data_dir: str) -> DataFrame:
     return flat_commits(spark, data_dir)
 
 
-def scope_repos(spark: SparkSession, data_dir: str, names: list[str] | None = None) -> DataFrame:
-    """Commit rows of the deep-dive repositories."""
+def scope_repos(
+    spark: SparkSession, data_dir: str, names: Sequence[str] | None = ops.DEFAULT_DEEP_DIVE
+) -> DataFrame:
+    """Commit rows of the deep-dive repositories; of all if ``names`` is null."""
     configure(spark)
-    chosen = ops.DEFAULT_DEEP_DIVE if names is None else names
-    raw = ops.scope_repos(tables.commit_records(spark, data_dir), chosen, column="repo")
+    raw = ops.scope_repos(tables.commit_records(spark, data_dir), names, column="repo")
     return ops.flatten_commits(raw).select("org", "repo_name", "sha", "extract_date")
 
 
 def commits_with_repo_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every commit row with its selected repository's id (null when none)."""
     configure(spark)
-    linked = ops.commits_with_repo_id(flat_commits(spark, data_dir), selected_repos(spark, data_dir))
+    linked = ops.commits_with_repo_id(flat_commits(spark, data_dir), repo_lookup(spark, data_dir))
     return linked.select("org", "repo_name", "sha", "extract_date", "repo_id")
 
 
 def silver_commits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Deduplicated commits of all snapshots with repository ids."""
+    """Write the deduplicated commits of all snapshots with repository ids."""
     configure(spark)
-    return silver_commit_rows(spark, data_dir)
+    return written_table(silver_commit_rows(spark, data_dir), "commits")
 
 
 def lossless_commit_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -347,12 +366,12 @@ def contributors_with_repo_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every contributor row with its selected repository's id."""
     configure(spark)
     linked = ops.contributors_with_repo_id(
-        projected_contributors(spark, data_dir), selected_repos(spark, data_dir)
+        projected_contributors(spark, data_dir), repo_lookup(spark, data_dir)
     )
     return linked.select("org", "repo_name", "contributor_key", "snapshot_date", "is_anonymous", "repo_id")
 
 
 def silver_contributors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Contributor listings with repository ids, one row per contributor key."""
+    """Write the contributor listings with repository ids, one row per contributor key."""
     configure(spark)
-    return silver_contributor_rows(spark, data_dir)
+    return written_table(silver_contributor_rows(spark, data_dir), "contributors")

@@ -41,12 +41,15 @@ def _checkpoint_root(spark: SparkSession) -> str | None:
 def workspace(spark: SparkSession, purpose: str) -> str:
     """A fresh folder for one run's written tables and landing pages.
 
-    The folder lies under the cluster's shared ``spark.checkpoint.dir``.  Only
-    when the session names none (a local session, as in tests) is a local
-    temporary folder made and registered as the checkpoint folder.
+    The folder lies under the cluster's shared ``spark.checkpoint.dir``; a
+    cluster that names none is an error, since its executors could not read
+    each other's files.  Only a local session gets a temporary folder instead.
     """
     root = _checkpoint_root(spark)
     if not root:
+        master = spark.sparkContext.master
+        if not master.startswith("local") or master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="activity-engine-")
         log.warning("spark.checkpoint.dir is unset; using local folder %s", root)
         spark.sparkContext.setCheckpointDir(root)

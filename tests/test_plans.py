@@ -22,7 +22,7 @@ def test_no_python_in_the_plan(spark, small_dir, job):
 
 
 def test_dedup_is_reduced_before_the_shuffle(spark, small_dir):
-    plan = _plan(silver.silver_commits(spark, small_dir))
+    plan = _plan(silver.silver_commit_rows(spark, small_dir))
     assert "WindowGroupLimit" in plan
 
 
