@@ -31,16 +31,21 @@ GROUP BY ALL""",
 )
 
 AUTHOR_RETENTION_SQL = with_ctes(
-    SILVER_COMMITS_CTES,
-    """, weeks AS (
+    [
+        *SILVER_COMMITS_CTES,
+        """
+weeks AS (
   SELECT DISTINCT org, repo_name, author_login, date_trunc('week', commit_timestamp) AS week
-  FROM silver_commits WHERE author_login IS NOT NULL AND commit_timestamp IS NOT NULL),
-cohorts AS (SELECT *, min(week) OVER (PARTITION BY org, repo_name, author_login) AS cohort_week FROM weeks),
-sizes AS (SELECT org, repo_name, cohort_week, count(DISTINCT author_login) AS cohort_size FROM cohorts GROUP BY ALL)
-SELECT org, repo_name, cohort_week, CAST(date_diff('day', cohort_week, week) / 7 AS INTEGER) AS weeks_since,
+  FROM silver_commits WHERE author_login IS NOT NULL AND commit_timestamp IS NOT NULL)""",
+        """
+cohorts AS (SELECT *, min(week) OVER (PARTITION BY org, repo_name, author_login) AS cohort_week FROM weeks)""",
+        """
+sizes AS (SELECT org, repo_name, cohort_week, count(DISTINCT author_login) AS cohort_size FROM cohorts GROUP BY ALL)""",
+    ],
+    """SELECT org, repo_name, cohort_week, CAST(date_diff('day', cohort_week, week) / 7 AS INTEGER) AS weeks_since,
        count(*) AS active_authors, cohort_size, count(*) / cohort_size AS retention
 FROM cohorts JOIN sizes USING (org, repo_name, cohort_week)
-GROUP BY ALL""".removeprefix(", "),
+GROUP BY ALL""",
 )
 
 BUS_FACTOR_SQL = with_ctes(
