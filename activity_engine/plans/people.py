@@ -43,7 +43,7 @@ cohorts AS (SELECT *, min(week) OVER (PARTITION BY org, repo_name, author_login)
 sizes AS (SELECT org, repo_name, cohort_week, count(DISTINCT author_login) AS cohort_size FROM cohorts GROUP BY ALL)""",
     ],
     """SELECT org, repo_name, cohort_week, CAST(date_diff('day', cohort_week, week) / 7 AS INTEGER) AS weeks_since,
-       count(*) AS active_authors, cohort_size, count(*) / cohort_size AS retention
+       count(*) AS active_authors, max(cohort_size) AS cohort_size, count(*) / max(cohort_size) AS retention
 FROM cohorts JOIN sizes USING (org, repo_name, cohort_week)
 GROUP BY ALL""",
 )
