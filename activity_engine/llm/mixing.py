@@ -157,12 +157,12 @@ def mixed_pieces(
     passes: int = PASSES,
     block_words: int = BLOCK_WORDS,
     seed: int = 7,
-) -> tuple[DataFrame, DataFrame]:
-    """The mix and the documents it draws on.
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The mix, the documents it draws on and their sources.
 
-    Returns the pieces in mix order (see ``scheduled_pieces``) and one row per
+    Returns the pieces in mix order (see ``scheduled_pieces``), one row per
     row of ``docs`` with its ``size``, ``source_size``, ``target`` and place in
-    its source.  Null texts have no words, and a null source is a source of
+    its source, and one row per source (see ``source_targets``).  Null texts have no words, and a null source is a source of
     its own.  Repeated rows are taken like different ones.  An empty table
     gives an empty mix.  Only the three named columns are read.
     """
@@ -174,12 +174,12 @@ def mixed_pieces(
     sizes = stored(sizes, "document-sizes")
     sources = stored(source_targets(sizes, weights, share, passes, block_words), "source-targets")
     placed = stored(placed_documents(sizes, sources, seed), "placed-documents")
-    return scheduled_pieces(placed, slot_schedule(sources), passes, block_words), placed
+    return scheduled_pieces(placed, slot_schedule(sources), passes, block_words), placed, sources
 
 
 def words_taken(docs: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
     """One row per row of ``docs``: its size, its source's size and target, and the words the mix takes of it."""
-    pieces, placed = mixed_pieces(docs, id_col, **options)
+    pieces, placed, _ = mixed_pieces(docs, id_col, **options)
     taken = pieces.groupBy("number", "start").agg(F.sum("taken").alias("taken"))
 
     def shown(rows: DataFrame, amount: Column) -> DataFrame:
@@ -191,18 +191,29 @@ def words_taken(docs: DataFrame, id_col: str = "doc_id", **options) -> DataFrame
     )
 
 
-def mix_documents(docs: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
+def mix_documents(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", seed: int = 7, **options
+) -> DataFrame:
     """``docs`` in the mix's proportions: whole documents, each as often as the mix begins it.
 
-    Documents without words have no part in the proportions and stay once.
+    A source's documents are begun in shuffled order, so the last one begun in
+    each pass tells how often any of them comes, and the texts need no shuffle.
+    Rows with equal ids are taken alike.  Documents without words have no part
+    in the proportions and stay once.
     """
-    pieces, placed = mixed_pieces(docs, id_col, **options)
-    begun = pieces.filter("first_word = 0").select(F.col("id").alias("__id"))
-    copies = begun.unionByName(placed.filter("size = 0").select(F.col("id").alias("__id")))
-    copies = stored(copies.groupBy("__id").agg(F.count(F.lit(1)).cast("int").alias("__copies")), "copies")
+    pieces, _, sources = mixed_pieces(docs, id_col, text_col, source_col, seed=seed, **options)
+
+    def place(column: Column) -> Column:
+        return F.struct(F.xxhash64(column, F.lit(seed)).alias("draw"), column.alias("id"))
+
+    last = pieces.filter("first_word = 0").groupBy("number", "copy").agg(F.max(place(F.col("id"))).alias("last"))
+    passes = last.groupBy("number").agg(F.collect_list("last").alias("__passes"))
+    begun = stored(sources.join(passes, "number").select(F.col("source").alias("__source"), "__passes"), "passes")
+    times = F.size(F.filter("__passes", lambda end: place(docs[id_col]) <= end))
+    copies = F.when(text_of(docs[text_col]).rlike(WORD), times).otherwise(1)
     return (
-        docs.join(copies, docs[id_col].eqNullSafe(copies["__id"]))
-        .withColumn("__copy", F.explode(F.sequence(F.lit(1), "__copies")))
+        docs.join(begun, docs[source_col].eqNullSafe(begun["__source"]), "left")
+        .withColumn("__copy", F.explode(F.array_repeat(F.lit(1), copies)))
         .select(*docs.columns)
     )
 

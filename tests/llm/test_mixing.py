@@ -65,7 +65,7 @@ def test_reruns_and_partitions_agree(documents):
 
 def test_sources_are_spread_over_the_whole_mix(documents):
     docs = documents([(i, "w " * 100, "abc"[i % 3]) for i in range(600)])
-    pieces, _ = mixing.mixed_pieces(docs, block_words=50)
+    pieces, *_ = mixing.mixed_pieces(docs, block_words=50)
     rows = pieces.select("slot", "number").distinct().collect()
     slots = sorted((r.slot, r.number) for r in rows)
     assert [s for s, _ in slots] == list(range(len(slots)))
@@ -85,6 +85,13 @@ def test_whole_documents_come_back_as_often_as_taken(documents):
         assert copies == 1 if r.size == 0 else copies * r.size >= r.taken and (copies - 2) * r.size < r.taken
 
 
+def test_repeated_rows_are_taken_alike(documents):
+    docs = documents([(1, "a b", "s")] * 3 + [(None, "c d", None)] * 2 + [(2, None, "s")] * 2)
+    counts = {r.doc_id: r["count"] for r in mixing.mix_documents(docs).groupBy("doc_id").count().collect()}
+    assert counts[1] in (3, 6) and counts[None] in (2, 4) and counts[2] == 2
+    assert mixing.mix_documents(documents([])).count() == 0
+
+
 def test_empty_table_and_repeated_rows(documents):
     assert mixing.words_taken(documents([])).count() == 0
     assert mixing.words_taken(documents([(1, "")])).first().taken == 0
