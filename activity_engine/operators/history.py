@@ -7,9 +7,11 @@ snapshots, whatever the size of the repository.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from activity_engine.operators.silver import repo_versions
+
 
 def _previous(keys: list[str], order: str) -> Window:
     return Window.partitionBy(*keys).orderBy(order)
@@ -54,3 +56,43 @@ def contributor_growth(contributors: DataFrame) -> DataFrame:
         (F.col("contributors") - F.lag("contributors").over(w)).alias("contributors_change"),
         (F.col("accounts") - F.lag("accounts").over(w)).alias("accounts_change"),
     )
+
+
+def repository_changes(projected: DataFrame) -> DataFrame:
+    """Repositories newly listed, no longer listed, renamed, archived or disabled, by snapshot.
+
+    ``projected`` are rows of ``silver.project_repos``.  Listings are compared
+    with the org's previous snapshot, values with the repository's latest
+    earlier known one: an unknown (null) value is no change.  Rows without a
+    repository id only tell that the snapshot exists.
+    """
+    by_date = _previous(["org"], "extract_date")
+    snapshots = projected.select("org", "extract_date").distinct().select(
+        "org", "extract_date",
+        F.lag("extract_date").over(by_date).alias("before"),
+        F.lead("extract_date").over(by_date).alias("after"),
+    )
+    w = _previous(["org", "repo_id"], "extract_date")
+    earlier = w.rowsBetween(Window.unboundedPreceding, -1)
+    values = ["repo_name", "archived", "disabled"]
+    versions = repo_versions(projected.filter(F.col("repo_id").isNotNull())).select(
+        "org", "repo_id", "extract_date",
+        F.lag("extract_date").over(w).alias("last_listed"),
+        F.lead("extract_date").over(w).alias("next_listed"),
+        *[F.col(c).cast("string").alias(c) for c in values],
+        *[F.last(F.col(c).cast("string"), ignorenulls=True).over(earlier).alias(f"old_{c}") for c in values],
+    )
+
+    def change(when: Column, day: str, name: str, old: Column, new: Column) -> Column:
+        return F.when(when, F.struct(
+            F.col(day).alias("extract_date"), F.lit(name).alias("change"), old.alias("old_value"), new.alias("new_value")
+        ))
+
+    none = F.lit(None).cast("string")
+    listed = F.col("before").isNotNull() & ~F.col("last_listed").eqNullSafe(F.col("before"))
+    unlisted = F.col("after").isNotNull() & ~F.col("next_listed").eqNullSafe(F.col("after"))
+    changes = [change(listed, "extract_date", "listed", none, none), change(unlisted, "after", "unlisted", none, none)]
+    for c in values:
+        changes.append(change(F.col(c) != F.col(f"old_{c}"), "extract_date", c, F.col(f"old_{c}"), F.col(c)))
+    found = F.explode(F.array_compact(F.array(*changes))).alias("found")
+    return versions.join(snapshots, ["org", "extract_date"]).select("org", "repo_id", found).select("org", "repo_id", "found.*")

@@ -54,6 +54,40 @@ FROM (
 WINDOW w AS (PARTITION BY org, repo_name ORDER BY snapshot_date)""",
 )
 
+REPOSITORY_CHANGES_SQL = with_ctes(
+    [
+        PROJECT_REPOS_CTE,
+        REPO_VERSIONS_CTE,
+        """
+snapshots AS (
+  SELECT org, extract_date, lag(extract_date) OVER (PARTITION BY org ORDER BY extract_date) AS previous
+  FROM (SELECT DISTINCT org, extract_date FROM project_repos))""",
+        """
+known AS (SELECT * FROM repo_versions WHERE repo_id IS NOT NULL)""",
+        """
+facts AS (
+  SELECT org, repo_id, extract_date, 'repo_name' AS change, repo_name AS new_value FROM known
+  UNION ALL SELECT org, repo_id, extract_date, 'archived', CAST(archived AS VARCHAR) FROM known
+  UNION ALL SELECT org, repo_id, extract_date, 'disabled', CAST(disabled AS VARCHAR) FROM known)""",
+    ],
+    """SELECT k.org, k.repo_id, k.extract_date, 'listed' AS change, CAST(NULL AS VARCHAR) AS old_value,
+       CAST(NULL AS VARCHAR) AS new_value
+FROM known k JOIN snapshots s USING (org, extract_date)
+WHERE s.previous IS NOT NULL AND NOT EXISTS (
+  SELECT 1 FROM known o WHERE o.org = k.org AND o.repo_id = k.repo_id AND o.extract_date = s.previous)
+UNION ALL
+SELECT k.org, k.repo_id, s.extract_date, 'unlisted', NULL, NULL
+FROM known k JOIN snapshots s ON s.org = k.org AND s.previous = k.extract_date
+WHERE NOT EXISTS (
+  SELECT 1 FROM known o WHERE o.org = k.org AND o.repo_id = k.repo_id AND o.extract_date = s.extract_date)
+UNION ALL
+SELECT org, repo_id, extract_date, change, old_value, new_value
+FROM (
+  SELECT *, lag(new_value) OVER (PARTITION BY org, repo_id, change ORDER BY extract_date) AS old_value
+  FROM facts WHERE new_value IS NOT NULL)
+WHERE old_value <> new_value""",
+)
+
 
 def repo_popularity_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per repository snapshot: popularity and its change since the previous snapshot."""
@@ -65,3 +99,9 @@ def contributor_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per repository listing: contributors, accounts and anonymous, with growth."""
     configure(spark)
     return ops.contributor_growth(projected_contributors(spark, data_dir))
+
+
+def repository_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Change log of the repositories of each organization between snapshots."""
+    configure(spark)
+    return ops.repository_changes(projected_repos(spark, data_dir))

@@ -9,7 +9,7 @@ import pytest
 from records import DAY, commit, contributor, frame, repo
 
 from activity_engine.functions import timestamps
-from activity_engine.operators import history, land, landing, merge, people, silver
+from activity_engine.operators import acceptance, history, land, landing, merge, people, silver
 from activity_engine.plans import silver as silver_jobs
 from activity_engine.sources import landing as pages_io
 
@@ -104,3 +104,28 @@ def test_bus_factor(spark):
 def test_all_repositories_by_null_names(spark, small_dir):
     everything = spark.read.parquet(f"{small_dir}/commit_records.parquet").count()
     assert silver_jobs.scope_repos(spark, small_dir, None).count() == everything
+
+
+def test_repository_changes(spark):
+    first, second, third = (DAY - dt.timedelta(weeks=k) for k in (2, 1, 0))
+    rows = [
+        repo(1, "old", extract_date=first), repo(1, "new", extract_date=second, archived=None),
+        repo(1, "new", extract_date=third, archived=True), repo(2, "brief", extract_date=second),
+    ]
+    found = history.repository_changes(silver.project_repos(frame(spark, "repos", rows)))
+    assert sorted(tuple(r)[1:] for r in found.collect()) == [
+        (1, second, "repo_name", "old", "new"), (1, third, "archived", "false", "true"),
+        (2, second, "listed", None, None), (2, third, "unlisted", None, None),
+    ]
+
+
+def test_checked_load_accounts_for_every_row(spark, tmp_path):
+    before = DAY - dt.timedelta(weeks=1)
+    rows = [
+        commit("a", "s1", "soon", extract_date=before), commit("a", "s1"), commit("a", "s1"),
+        commit("a", ""), commit("a", None, None), commit("a", "s2", extract_date=before),
+    ]
+    found = acceptance.load_commits(frame(spark, "commits", rows), str(tmp_path))
+    assert sorted(tuple(r)[1:] for r in found.collect()) == [(before, "a", 2, 0, 1, 0, 1), (DAY, "a", 4, 2, 0, 1, 1)]
+    kept = spark.read.parquet(f"{tmp_path}/quarantine").filter("reason = 'unusable_date'").first()
+    assert kept["commit"]["author"]["date"] == "soon"
