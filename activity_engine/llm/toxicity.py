@@ -49,9 +49,6 @@ SYMBOL_OF_BYTE = np.zeros(256, np.int64)
 SYMBOL_OF_BYTE[ord("a") : ord("z") + 1] = SYMBOL_OF_BYTE[ord("A") : ord("Z") + 1] = np.arange(1, 27)
 SYMBOL_OF_BYTE[0x80:] = OTHER_LETTER
 
-# Open readings of a word, at most: one for each last two symbols matters, and few are ever close.
-OPEN_READINGS = 24
-
 WORD_PART = re.compile(r"[^\W\d_]+")
 THREE_EQUAL = re.compile(r"(.)\1\1")
 REMEMBERED_WORDS = 300_000
@@ -113,9 +110,7 @@ class Restorer:
                     total = cost + (REPEATED if letter else LOST if char.isdigit() else SET_APART)
                     if (a, b) not in further or total < further[a, b][0]:
                         further[a, b] = (total, state[1], last)
-            open_ = further
-            if len(open_) > OPEN_READINGS:
-                open_ = dict(sorted(open_.items(), key=lambda x: x[1][0])[:OPEN_READINGS])
+            open_ = further  # the best reading for each last two symbols
         (_, _), state = min(open_.items(), key=lambda x: x[1][0] + self.costs[x[0][0]][x[0][1]][0])
         letters = []
         while state is not None:
