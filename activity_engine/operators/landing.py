@@ -52,13 +52,13 @@ def page_files(files: DataFrame) -> DataFrame:
     with S = repos (no repo=) or commits / contributors (with repo=), NAME a
     ``page=<digits>.json`` or ``part-*`` file, and more than zero bytes.
     Other files, unknown sources and pages lacking a needed repo= are left out.
+    Other columns of the listing stay.
     """
     p = F.col("path")
     pat = paths.PAGE_PATH_PATTERN
     repo_seg = F.regexp_extract(p, pat, 5)
     parsed = files.filter(p.rlike(pat)).select(
-        "path",
-        "size_bytes",
+        *files.columns,
         paths.percent_decode(F.regexp_extract(p, pat, 2)).alias("org"),
         paths.date_value(paths.percent_decode(F.regexp_extract(p, pat, 3))).alias("extract_date"),
         paths.percent_decode(F.regexp_extract(p, pat, 4)).alias("source"),

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from activity_engine.operators import gold
+from activity_engine.operators import gold, identities
 from activity_engine.operators import people as ops
 from activity_engine.plans.silver import FLATTEN_COMMITS_CTE, SILVER_COMMITS_CTES, flat_commits, silver_commit_rows, with_ctes
 from activity_engine.session import configure
@@ -30,6 +30,35 @@ WHERE trim(commit_author_email, ' ') <> '' AND author_login <> ''
 GROUP BY ALL""",
 )
 
+MERGED_IDENTITIES_SQL = with_ctes(
+    [
+        FLATTEN_COMMITS_CTE,
+        """
+carried AS (
+  SELECT sha, CASE WHEN author_login <> '' THEN {'kind': 'login', 'identity': author_login} END AS u,
+         CASE WHEN trim(commit_author_email, ' ') <> ''
+              THEN {'kind': 'email', 'identity': lower(trim(commit_author_email, ' '))} END AS v
+  FROM flatten_commits)""",
+        """
+links AS (
+  SELECT u AS a, v AS b FROM carried WHERE u IS NOT NULL AND v IS NOT NULL
+  UNION SELECT v, u FROM carried WHERE u IS NOT NULL AND v IS NOT NULL)""",
+        """
+nodes AS (
+  SELECT u AS node FROM carried WHERE u IS NOT NULL UNION SELECT v FROM carried WHERE v IS NOT NULL)""",
+        """
+reached AS (
+  SELECT node, node AS other FROM nodes
+  UNION SELECT r.node, l.b FROM reached r JOIN links l ON l.a = r.other)""",
+    ],
+    """SELECT node.kind AS kind, node.identity AS identity,
+       coalesce(min(other.identity) FILTER (WHERE other.kind = 'login'), min(other.identity)) AS person,
+       count(DISTINCT sha) AS person_commits
+FROM reached LEFT JOIN (SELECT u AS other, sha FROM carried WHERE u IS NOT NULL
+                        UNION SELECT v, sha FROM carried WHERE v IS NOT NULL) USING (other)
+GROUP BY node""",
+).replace("WITH ", "WITH RECURSIVE ", 1)
+
 AUTHOR_RETENTION_SQL = with_ctes(
     [
         *SILVER_COMMITS_CTES,
@@ -74,6 +103,12 @@ def commit_identity_links(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.commit_identity_links(flat_commits(spark, data_dir))
 
 
+def merged_identities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Account logins and git emails merged into persons, with each person's commits."""
+    configure(spark)
+    return identities.merged_identities(flat_commits(spark, data_dir))
+
+
 def author_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each week's new authors commit in later weeks."""
     configure(spark)

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 import glob
+import json
 
 import pytest
 from records import DAY, commit, contributor, frame, repo
 
 from activity_engine.functions import timestamps
-from activity_engine.operators import acceptance, history, land, landing, merge, people, silver
+from activity_engine.operators import acceptance, history, identities, land, landing, merge, people, silver
 from activity_engine.plans import silver as silver_jobs
 from activity_engine.sources import landing as pages_io
 
@@ -83,9 +84,36 @@ def test_pages_keep_order_and_undeclared_fields(spark, tmp_path, monkeypatch):
 def test_one_snapshot_is_audited_alone(spark, tmp_path):
     for day, size in ((DAY - dt.timedelta(weeks=1), 1), (DAY, 2)):
         land.land_repos(frame(spark, "repos", [repo(i, f"r{i}", extract_date=day) for i in range(size)]), str(tmp_path))
-    old = next(tmp_path.glob("org=acme/extract_date=2026-05-08/source=repos/part-*"))
-    old.write_text("damaged")
+    (tmp_path / "org=acme/extract_date=2026-05-08/source=repos/page=002.json").write_text("damaged")
+    (tmp_path / "org=acme/extract_date=2026-05-15/notes.txt").write_text("not a page")
     assert [r.item_count for r in land.audit_snapshot(spark, str(tmp_path)).collect()] == [2]
+    with pytest.raises(Exception, match="not a JSON array"):
+        land.audit_snapshot(spark, str(tmp_path), "acme", "2026-05-08").collect()
+    with pytest.raises(FileNotFoundError):
+        land.audit_snapshot(spark, str(tmp_path), "acme", "2026-05-09")
+
+
+def test_payloads_come_back_whole(spark, tmp_path):
+    texts = ['{"id":1,"a":null,"deep":{"x":[1,2.5,{"y":"\u00e9 \\n"}]}}', '{"id":9007199254740993}', '{"id":1,"big":1e-7,"empty":{}}']
+    rows = [("acme", DAY, "a:b c%20", t) for t in texts + texts[:1]]
+    land.land_payloads({"commits": spark.createDataFrame(rows, "org string, extract_date date, repo string, payload string")}, str(tmp_path))
+    found = pages_io.read_payloads(spark, str(tmp_path), "commits").collect()
+    assert {(r.org, r.extract_date, r.repo) for r in found} == {("acme", DAY, "a:b c%20")}
+    assert sorted(json.dumps(json.loads(r.payload)) for r in found) == sorted(json.dumps(json.loads(r[3])) for r in rows)
+
+
+def test_identities_merge_through_chains(spark):
+    rows = [
+        commit("a", "s1", login="zoe", email=" One@x "), commit("a", "s2", login="amy", email="one@x"),
+        commit("b", "s3", login="amy", email="two@x"), commit("b", "s4", login=None, account_id=None, email="two@x"),
+        commit("b", "s4", login=None, account_id=None, email="two@x"), commit("b", None, login="amy", email=None),
+        commit("b", "s5", login=None, account_id=None, email="alone@x"), commit("b", "s6", login="", email=" "),
+    ]
+    found = identities.merged_identities(silver.flatten_commits(frame(spark, "commits", rows)))
+    assert sorted(map(tuple, found.collect())) == [
+        ("email", "alone@x", "alone@x", 1), ("email", "one@x", "amy", 4), ("email", "two@x", "amy", 4),
+        ("login", "amy", "amy", 4), ("login", "zoe", "amy", 4),
+    ]
 
 
 def test_listings_count_people_once(spark):
