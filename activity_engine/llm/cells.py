@@ -12,7 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from activity_engine.llm.common import shuffle_partitions, stored
+from activity_engine.llm.common import shuffle_partitions
+from activity_engine.session import stored
 
 #: Columns of the blocks that meet in a group, and of the row's own block.
 LOW, HIGH, OWN = "block_low", "block_high", "block_own"

@@ -21,8 +21,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from activity_engine.llm.cells import HIGH, LOW, OWN, meeting_groups
-from activity_engine.llm.common import corpus_table, stored, whole_groups
-from activity_engine.llm.components import connected_components, spanning_paths
+from activity_engine.llm.common import corpus_table, whole_groups
+from activity_engine.llm.paths import spanning_paths
+from activity_engine.operators.components import connected_components
+from activity_engine.session import stored
 
 PIVOTS = 4
 BLOCK_ROWS = 1024

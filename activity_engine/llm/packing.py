@@ -25,7 +25,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from activity_engine.llm.common import corpus_table, shuffle_partitions, stored, text_of
+from activity_engine.llm.common import corpus_table, shuffle_partitions, text_of
+from activity_engine.session import stored
 
 SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 1

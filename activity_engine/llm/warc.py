@@ -23,8 +23,8 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from activity_engine.llm.common import corpus_table, shuffle_partitions, stored, text_of
-from activity_engine.session import workspace
+from activity_engine.llm.common import corpus_table, shuffle_partitions, text_of
+from activity_engine.session import stored, workspace
 
 RECORDS, INDEX = "archive/data.warc.gz", "indexes/index.txt"
 

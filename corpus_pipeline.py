@@ -10,12 +10,13 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from activity_engine.llm.common import corpus_table, prepare, stored
+from activity_engine.llm.common import corpus_table, prepare
 from activity_engine.llm.exact_dedup import drop_exact_duplicates
 from activity_engine.llm.mixing import mix_documents
 from activity_engine.llm.packing import TOKENIZER_FILE, pack_documents
 from activity_engine.llm.simhash import drop_near_duplicates
 from activity_engine.llm.toxicity import drop_toxic
+from activity_engine.session import stored
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
