@@ -10,7 +10,7 @@ import pytest
 from records import DAY, commit, contributor, frame, repo
 
 from activity_engine.functions import timestamps
-from activity_engine.operators import acceptance, history, identities, land, landing, merge, people, silver
+from activity_engine.operators import acceptance, history, identities, land, landing, merge, people, refresh, silver
 from activity_engine.plans import silver as silver_jobs
 from activity_engine.sources import landing as pages_io
 
@@ -56,6 +56,25 @@ def test_late_snapshots_give_the_same_table(spark, tmp_path):
     assert first[2] == "s1" and f"seen {days[0]}" in first and first[-3:] == (days[0], days[2], 3)
 
 
+def test_refresh_takes_late_and_corrected_snapshots(spark, tmp_path):
+    first, second, third = (DAY - dt.timedelta(weeks=k) for k in (2, 1, 0))
+    landing_root, root = f"{tmp_path}/landing", f"{tmp_path}/tables"
+    true = {
+        first: [commit("a", "s1", "2026-04-28T00:00:00Z", extract_date=first), commit("a", None, None, extract_date=first)],
+        second: [commit("a", "s1", "2026-05-05T00:00:00Z", extract_date=second), commit("a", "s2", extract_date=second)],
+        third: [commit("a", "s3"), commit("a", "s3"), commit("a", None, None)],
+    }
+    wrong = [commit("a", "gone", extract_date=second), commit("a", "s1", "2026-05-05T00:00:00Z", extract_date=second)]
+    for rows, taken in ((true[third] + wrong, [second, third]), (true[first], [first]), (true[second], [second])):
+        land.write_landing({"commits": frame(spark, "commits", rows)}, landing_root)
+        assert refresh.refresh_commits(spark, landing_root, root) == taken
+    assert refresh.refresh_commits(spark, landing_root, root) == []
+    weeks = {str(r.activity_week)[:10]: r.commit_count for r in refresh.stored_weekly_counts(spark, root).collect()}
+    assert weeks == {"2026-04-27": 1, "None": 1, "2026-05-11": 2}
+    flat = silver.flatten_commits(frame(spark, "commits", sum(true.values(), [])))
+    assert sorted(refresh.stored_commits(spark, root).collect(), key=str) == sorted(silver.lossless_commit_dedup(flat).collect(), key=str)
+
+
 def test_snapshot_choice_takes_the_org_first(spark):
     at = "file:/land/org={}/extract_date={}/source=repos/page=001.json"
     files = spark.createDataFrame([(at.format("alpha", "2026-05-08"),), (at.format("beta", "2026-05-15"),)], "path string")
