@@ -14,7 +14,6 @@ from __future__ import annotations
 
 import os
 import re
-import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -44,7 +43,7 @@ _PRINTED = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 _OTHERS = [b for b in range(256) if b not in _PRINTED]
 BYTE_LETTERS = {b: chr(b) for b in _PRINTED} | {b: chr(256 + i) for i, b in enumerate(_OTHERS)}
 
-PIECE_SCHEMA = "piece int, start long, length long, ids_crc32 long"
+PIECE_SCHEMA = "piece int, start long, length long, ids binary"
 
 
 class WordTokenizer:
@@ -110,7 +109,7 @@ def tokenized_pieces(
         end = np.array([END_OF_DOCUMENT], "<u4").tobytes()
         size = 4 * sequence_tokens
         for batch in batches:
-            of, piece, start, length, crc = [], [], [], [], []
+            of, piece, start, length, kept = [], [], [], [], []
             for row, text in enumerate(batch["text"]):
                 ids = tokenizer.ids(text.as_py()) + end
                 for at in range(0, len(ids), size):
@@ -119,10 +118,16 @@ def tokenized_pieces(
                     piece.append(at // size)
                     start.append(at // 4)
                     length.append(len(part) // 4)
-                    crc.append(zlib.crc32(part))
+                    kept.append(part)
             yield pa.record_batch(
-                [batch["id"].take(pa.array(of, pa.int64())), pa.array(piece, pa.int32()), *(pa.array(x, pa.int64()) for x in (start, length, crc))],
-                ["id", "piece", "start", "length", "ids_crc32"],
+                [
+                    batch["id"].take(pa.array(of, pa.int64())),
+                    pa.array(piece, pa.int32()),
+                    pa.array(start, pa.int64()),
+                    pa.array(length, pa.int64()),
+                    pa.array(kept, pa.binary()),
+                ],
+                ["id", "piece", "start", "length", "ids"],
             )
 
     return source.mapInArrow(cut, f"id {source.schema['id'].dataType.simpleString()}, {PIECE_SCHEMA}")
@@ -228,10 +233,12 @@ def pack_documents(
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
-    """One row per piece of a document with its place.
+    """One row per piece of a document with its token ids and its place.
 
     Returns ``id_col``, ``piece``, ``start`` (ids of the document before it),
-    ``length``, ``ids_crc32``, ``sequence_id`` and ``offset``.  Only documents
+    ``length``, ``ids``, ``sequence_id`` and ``offset``.  ``ids`` holds
+    little-endian unsigned 32-bit numbers; those of a sequence's pieces, joined
+    by ``offset``, are the training sequence.  Only documents
     longer than a sequence are cut.  Null texts count as empty and still have
     their end mark.  Repeated rows are packed like different ones; other
     columns are not read.  An empty table gives an empty result.
@@ -251,7 +258,7 @@ def pack_documents(
     ranked = (
         pieces.withColumn("nth", nth)
         .join(parts.drop("count"), ["length", "part"])
-        .select("id", "piece", "start", "length", "ids_crc32", (F.col("nth") + F.col("before")).alias("rank"))
+        .select("id", "piece", "start", "length", "ids", (F.col("nth") + F.col("before")).alias("rank"))
     )
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -267,6 +274,7 @@ def pack_documents(
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All ``documents`` packed into sequences, with the tokenizer from ``TOKENIZER_DIR``."""
+    """Places and checksums of all ``documents`` in sequences, with the tokenizer from ``TOKENIZER_DIR``."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    return pack_documents(corpus_table(spark, data_dir, "documents"), path)
+    packed = pack_documents(corpus_table(spark, data_dir, "documents"), path)
+    return packed.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")

@@ -79,12 +79,22 @@ def test_documents_round_trip(documents, tokenizer_path):
         for piece, at in enumerate(range(0, len(ids), 4096)):
             part = ids[at : at + 4096]
             r = pieces.pop((doc_id, piece))
-            assert (r.start, r.length, r.ids_crc32) == (at, len(part), zlib.crc32(np.array(part, "<u4").tobytes()))
+            assert (r.start, r.length, np.frombuffer(r.ids, "<u4").tolist()) == (at, len(part), part)
     assert not pieces
     bins = assert_gapless([(r.sequence_id, r.offset, r.length) for r in found], 4096)
     assert bins <= first_fit_decreasing([r.length for r in found], 4096)
 
 
+def test_checksums_of_a_data_folder(spark, small_dir, tokenizer_path):
+    found = packing.packed_documents(spark, small_dir)
+    assert found.columns == ["doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"]
+    plain = Tokenizer.from_file(tokenizer_path)
+    texts = {r.doc_id: r.text or "" for r in spark.read.parquet(f"{small_dir}/documents.parquet").collect()}
+    for r in found.collect():
+        ids = [*plain.encode(texts[r.doc_id], add_special_tokens=False).ids, 1][r.start : r.start + r.length]
+        assert r.ids_crc32 == zlib.crc32(np.array(ids, "<u4").tobytes())
+
+
 def test_word_ids_equal_whole_text_ids(spark, small_dir, tokenizer_path):
     ours, plain = packing.WordTokenizer(tokenizer_path), Tokenizer.from_file(tokenizer_path)
     texts = [r.text or "" for r in spark.read.parquet(f"{small_dir}/documents.parquet").select("text").collect()]
