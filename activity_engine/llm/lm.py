@@ -4,18 +4,20 @@ The network predicts a word from the ``REACH`` words on either side of it.  A
 text's score is the sum of the log-probabilities of all its words, each given
 both sides.
 
-Words are predicted in two steps, first a class from the context, then the
-word within its class from corpus counts.  The most frequent words are
-classes of their own; other known words, and unknown ones, are classed by
-their last letter.
+A word is predicted by a walk down a binary tree, whose turns the network
+takes from the words around (hierarchical softmax).  Each of the most frequent
+words has a leaf of its own.  All others are dealt to further leaves by their
+hash, and a word's share of its leaf comes from the counts of the whole corpus,
+which are joined to the texts.
 
 Word counts come from all texts.  In each round every task trains on masked
 words of its own texts, beginning with the shared weights, and the results are
-averaged by the number of words.
+averaged, each weight by how much a task learned about it.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections import Counter
 from collections.abc import Iterator
 
@@ -34,11 +36,13 @@ ROUNDS = 2
 # Each round masks this share of all words to train on.
 MASKED = 0.15
 
-# Known words; of these, those with a class of their own; classes by last letter.
+# Words with a leaf of their own, levels of the tree, its leaves (0 stands for what is
+# beyond a text), those that other words share, and its upper levels.
 VOCABULARY = 20_000
-OWN_CLASS = 63
-LETTERS = 32
-CLASSES = 1 + OWN_CLASS + 2 * LETTERS  # class 0 stands for what is beyond a text
+LEVELS = 15
+CLASSES = 1 << LEVELS
+SHARED = CLASSES - 1 - VOCABULARY
+UPPER = 8
 
 BATCH = 512
 RATE = 0.1
@@ -46,8 +50,11 @@ RATE = 0.1
 # Different words that a task counts before it hands the counts on.
 COUNTED_WORDS = 300_000
 
-# Words that are scored at once.
-SCORED_WORDS = 50_000
+# Words that are scored at once; their weights should fit a processor's cache.
+SCORED_WORDS = 2048
+
+# Weights that travel in one row when tasks' results are averaged.
+BLOCK = 8192
 
 
 def words_of(text: str) -> list[bytes]:
@@ -76,118 +83,178 @@ def word_counts(docs: DataFrame, text_col: str) -> DataFrame:
 
 
 class Vocabulary:
-    """Classes of words and the probability of each known word within its class."""
+    """The leaf of every word."""
 
-    def __init__(self, counts: list[tuple[bytes, int]]) -> None:
-        """``counts``: the known words, most frequent first."""
-        self.unknown = 1 + len(counts)
-        self.place = {w: i for i, (w, _) in enumerate(counts, 1)}
-        tail = [1 + OWN_CLASS + last_letter(w) for w, _ in counts]
-        own = list(range(1, 1 + min(OWN_CLASS, len(counts))))
-        unknown = list(range(1 + OWN_CLASS + LETTERS, CLASSES))
-        self.class_of = np.array([0, *own, *tail[len(own) :], *unknown], np.uint8)
-        n = np.array([0, *(k for _, k in counts), *[0] * LETTERS], float)
-        total = np.bincount(self.class_of, n, CLASSES)
-        self.within = np.zeros(len(n))
-        self.within[1 : self.unknown] = np.log(n[1 : self.unknown] / total[self.class_of[1 : self.unknown]])
+    def __init__(self, frequent: list[bytes]) -> None:
+        """``frequent``: the words with a leaf of their own."""
+        self.place = {w: i for i, w in enumerate(frequent, 1)}
 
-    def encode(self, text: str) -> tuple[bytes, float]:
-        """The class of each word, and the log-probability of the words given their classes."""
-        place, unknown = self.place.get, self.unknown
-        at = np.array([place(w) or unknown + last_letter(w) for w in words_of(text)], np.int64)
-        return self.class_of[at].tobytes(), float(self.within[at].sum())
+    def encode(self, text: str) -> tuple[bytes, list[bytes]]:
+        """The leaf of each word, and the words that share theirs."""
+        words = words_of(text)
+        place = self.place.get
+        at = [place(w, 0) for w in words]
+        others = [i for i, leaf in enumerate(at) if not leaf]
+        for i in others:
+            at[i] = 1 + VOCABULARY + zlib.crc32(words[i]) % SHARED
+        return np.array(at, np.uint16).tobytes(), [words[i] for i in others]
 
 
-def last_letter(word: bytes) -> int:
-    return word[-1] % LETTERS
+# The forks on the way to each leaf, from the root, and the turn taken at each: 1 to the right, -1 to the left.
+_WAYS = (np.arange(CLASSES)[:, None] + CLASSES) >> np.arange(LEVELS, -1, -1)
+FORKS = _WAYS[:, :-1].astype(np.uint16)
+TURNS = ((_WAYS[:, 1:] & 1) * 2 - 1).astype(np.float32)
 
 
 class Network:
-    """One hidden layer over the classes on both sides of a word."""
+    """One hidden layer over the words on both sides, and a vector for each fork of the tree."""
 
-    sizes = {"near": (2 * REACH, CLASSES, HIDDEN), "bias": (HIDDEN,), "out": (HIDDEN, CLASSES), "prior": (CLASSES,)}
-    offsets = [*range(-REACH, 0), *range(1, REACH + 1)]
+    offsets = np.array([*range(-REACH, 0), *range(1, REACH + 1)])
+    sizes = {
+        "word": (CLASSES, HIDDEN),
+        "near": (2 * REACH * HIDDEN, HIDDEN),
+        "bias": (HIDDEN,),
+        "fork": (CLASSES, HIDDEN + 1),  # the last value is the fork's own leaning
+    }
 
     def __init__(self, weights: np.ndarray) -> None:
         """``weights``: all parameters end to end; the parts are views into a copy."""
         self.weights = weights.astype(np.float32)
-        at = 0
-        for name, shape in self.sizes.items():
-            n = int(np.prod(shape))
-            setattr(self, name, self.weights[at : at + n].reshape(shape))
-            at += n
+        self.word, self.near, self.bias, self.fork = self.parts(self.weights)
+
+    @classmethod
+    def parts(cls, weights: np.ndarray) -> list[np.ndarray]:
+        ends = np.cumsum([int(np.prod(s)) for s in cls.sizes.values()])
+        return [part.reshape(s) for part, s in zip(np.split(weights, ends[:-1]), cls.sizes.values(), strict=True)]
 
     @classmethod
-    def begin(cls) -> Network:
+    def begin(cls, counts: np.ndarray | None = None) -> Network:
+        """Random weights; with ``counts`` of each leaf, forks lean as often to a side as words lie there."""
         draw = np.random.default_rng(11)
-        weights = [draw.normal(0, 0.1, int(np.prod(s))) if len(s) > 1 else np.zeros(s) for s in cls.sizes.values()]
-        return cls(np.concatenate(weights))
-
-    def forward(self, padded: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Hidden values, and log-probabilities of all classes, for the words at ``at``."""
-        total = self.bias + sum(self.near[k][padded[at + o]] for k, o in enumerate(self.offsets))
-        hidden = np.tanh(total)
-        scores = hidden @ self.out + self.prior
-        scores -= scores.max(axis=1, keepdims=True)
-        scores -= np.log(np.exp(scores).sum(axis=1, keepdims=True))
-        return hidden, scores
+        network = cls(draw.normal(0, 0.1, sum(int(np.prod(s)) for s in cls.sizes.values())))
+        network.near *= 2
+        network.bias[:] = 0
+        network.fork[:] = 0
+        below = np.zeros(CLASSES) if counts is None else counts
+        for level in range(LEVELS - 1, -1, -1):
+            left, right = below[::2], below[1::2]
+            network.fork[1 << level : 2 << level, -1] = np.log((right + 0.5) / (left + 0.5))
+            below = left + right
+        return network
+
+    def forward(self, padded: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, ...]:
+        """For the words at ``at``: the leaves around, their vectors, hidden values, forks, their vectors, and the turns' odds."""
+        around = padded[at[:, None] + self.offsets]
+        seen = self.word.take(around, axis=0).reshape(len(at), -1)
+        hidden = np.ones((len(at), HIDDEN + 1), np.float32)
+        hidden[:, :-1] = np.tanh(seen @ self.near + self.bias)
+        forks = FORKS.take(padded[at], axis=0)
+        vectors = self.fork.take(forks, axis=0)
+        return around, seen, hidden, forks, vectors, (vectors @ hidden[:, :, None])[:, :, 0]
 
     def train(self, padded: np.ndarray, at: np.ndarray, squares: np.ndarray) -> None:
         """One step on the words at ``at``, each parameter slowed by its past gradients."""
-        slope = Network(np.zeros_like(self.weights))
-        hidden, scores = self.forward(padded, at)
-        error = np.exp(scores)
-        error[np.arange(len(at)), padded[at]] -= 1
-        error /= len(at)
-        slope.out[:] = hidden.T @ error
-        slope.prior[:] = error.sum(axis=0)
-        below = (error @ self.out.T) * (1 - hidden**2)
-        slope.bias[:] = below.sum(axis=0)
-        for k, o in enumerate(self.offsets):
-            np.add.at(slope.near[k], padded[at + o], below)
-        squares += slope.weights**2
-        self.weights -= RATE * slope.weights / np.sqrt(squares)
-
-    def score(self, classes: np.ndarray) -> float:
-        """Summed log-probability of all words of a text, each given both sides."""
-        padded = np.pad(classes, REACH)
+        around, seen, hidden, forks, vectors, odds = self.forward(padded, at)
+        turns = TURNS.take(padded[at], axis=0)
+        error = -turns / (1 + np.exp(np.minimum(odds * turns, 80)))
+        below = (error[:, None, :] @ vectors)[:, 0, :-1] * (1 - hidden[:, :-1] ** 2)
+        word, near, bias, fork = self.parts(squares)
+        # most words pass the upper forks, so these are summed as one matrix
+        passed = np.zeros((len(at), 1 << UPPER), np.float32)
+        np.put_along_axis(passed, forks[:, :UPPER].astype(np.int64), error[:, :UPPER], axis=1)
+        upper = passed.T @ hidden
+        lower = error[:, UPPER:, None] * hidden[:, None, :]
+        steps = [
+            (self.fork, fork, slice(1, 1 << UPPER), upper[1:]),
+            (self.fork, fork, *summed(forks[:, UPPER:].ravel(), lower.reshape(-1, HIDDEN + 1))),
+            (self.word, word, *summed(around.ravel(), (below @ self.near.T).reshape(-1, HIDDEN))),
+            (self.near, near, slice(None), seen.T @ below),
+            (self.bias, bias, slice(None), below.sum(axis=0)),
+        ]
+        for weights, past, rows, slope in steps:
+            past[rows] += slope**2
+            weights[rows] -= RATE * slope / np.sqrt(past[rows])
+
+    def score(self, leaves: np.ndarray) -> float:
+        """Summed log-probability of the leaves of all words of a text, each given both sides."""
+        padded = np.pad(leaves, REACH)
         total = 0.0
-        for first in range(0, len(classes), SCORED_WORDS):
-            at = np.arange(first, min(first + SCORED_WORDS, len(classes))) + REACH
-            _, scores = self.forward(padded, at)
-            total += float(scores[np.arange(len(at)), padded[at]].sum(dtype=np.float64))
+        for first in range(0, len(leaves), SCORED_WORDS):
+            at = np.arange(first, min(first + SCORED_WORDS, len(leaves))) + REACH
+            odds = self.forward(padded, at)[-1]
+            against = np.minimum(-odds * TURNS.take(padded[at], axis=0), 80)
+            total -= float(np.log(1 + np.exp(against)).sum(dtype=np.float64))
         return total
 
 
-def train_network(encoded: DataFrame, rounds: int) -> Network:
+def summed(rows: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ``rows``, and the sum of the values of each."""
+    order = np.argsort(rows.astype(np.uint16), kind="stable")
+    rows = rows[order]
+    first = np.flatnonzero(np.concatenate([[True], rows[1:] != rows[:-1]]))
+    return rows[first], np.add.reduceat(values.take(order, axis=0), first, axis=0)
+
+
+def train_network(encoded: DataFrame, counts: np.ndarray, rounds: int) -> Network:
     """Average what all tasks learn from their texts, ``rounds`` times."""
-    network = Network.begin()
+    network = Network.begin(counts)
     for turn in range(rounds):
         shared = encoded.sparkSession.sparkContext.broadcast(network.weights)
 
         def learn(batches: Iterator[pa.RecordBatch], shared=shared, turn=turn) -> Iterator[pa.RecordBatch]:
             own = Network(shared.value)
             squares = np.full_like(own.weights, 1e-4)
-            draw, seen, gap = np.random.default_rng(turn), 0, b"\0" * REACH
+            draw, seen, gap = np.random.default_rng(turn), 0, bytes(2 * REACH)
             for batch in batches:
-                padded = np.frombuffer(gap + gap.join(c.as_py() for c in batch["classes"]) + gap, np.uint8)
+                padded = np.frombuffer(gap + gap.join(c.as_py() for c in batch["leaves"]) + gap, np.uint16).astype(np.int64)
                 masked = np.flatnonzero((draw.random(len(padded)) < MASKED) & (padded > 0))
                 draw.shuffle(masked)
                 for first in range(0, len(masked), BATCH):
                     own.train(padded, masked[first : first + BATCH], squares)
                 seen += len(masked)
             if seen:
-                cells = np.arange(len(own.weights))
-                learned = own.weights.astype(float) * seen
-                yield pa.record_batch([cells, learned, np.full(len(cells), seen)], ["cell", "learned", "seen"])
-
-        learned = encoded.select("classes").mapInArrow(learn, "cell long, learned double, seen long")
-        mean = learned.groupBy("cell").agg((F.sum("learned") / F.sum("seen")).alias("w")).toPandas()  # a row per weight
-        if len(mean):
-            network = Network(mean.sort_values("cell")["w"].to_numpy())
+                starts = range(0, len(squares), BLOCK)
+                learned = own.weights * squares
+                blocks = [[x[at : at + BLOCK].tobytes() for at in starts] for x in (learned, squares)]
+                yield pa.record_batch([pa.array(range(len(starts)), pa.int32()), *blocks], ["block", "learned", "weight"])
+
+        def mean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            sums: dict[int, np.ndarray] = {}
+            for batch in batches:
+                for block, *both in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                    more = np.array([np.frombuffer(x, np.float32) for x in both], float)
+                    sums[block] = sums[block] + more if block in sums else more
+            means = [(learned / weight).astype(np.float32).tobytes() for learned, weight in sums.values()]
+            yield pa.record_batch([pa.array(sums, pa.int32()), pa.array(means, pa.binary())], ["block", "mean"])
+
+        learned = encoded.select("leaves").mapInArrow(learn, "block int, learned binary, weight binary")
+        means = learned.repartition("block").mapInArrow(mean, "block int, mean binary").collect()  # the size of the network
+        if means:
+            network = Network(np.frombuffer(b"".join(r["mean"] for r in sorted(means)), np.float32))
     return network
 
 
+def leaf_shares(counts: DataFrame) -> tuple[list[bytes], np.ndarray, DataFrame]:
+    """The words with a leaf of their own, the count of each leaf, and ``(word, share)`` of all other words.
+
+    ``share`` is the log-probability of a word within its leaf.
+    """
+    frequent = counts.orderBy(F.desc("n"), "word").limit(VOCABULARY).collect()
+    n = np.zeros(CLASSES)
+    n[1 : 1 + len(frequent)] = [r["n"] for r in frequent]
+    others = counts.filter(F.lit(False))
+    if len(frequent) == VOCABULARY:
+        last = frequent[-1]
+        after = (F.col("n") == last["n"]) & (F.col("word") > F.lit(bytes(last["word"])))
+        others = counts.filter((F.col("n") < last["n"]) | after)
+    others = others.withColumn("leaf", F.crc32("word") % SHARED + 1 + VOCABULARY)
+    leaves = stored(others.groupBy("leaf").agg(F.sum("n").alias("held")), "shared-leaves")
+    for r in leaves.collect():  # a row per leaf
+        n[r["leaf"]] = r["held"]
+    shares = others.join(F.broadcast(leaves), "leaf").select("word", F.log(F.col("n") / F.col("held")).alias("share"))
+    return [bytes(r["word"]) for r in frequent], n, shares
+
+
 def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", rounds: int = ROUNDS) -> DataFrame:
     """One row per row of ``docs`` with its pseudo-likelihood under a model of ``docs``.
 
@@ -195,31 +262,38 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     ``per_word``.  Null and blank texts have no words, a sum of zero and a null
     mean.  Repeated rows are scored each; other columns are not read.
     """
-    counts = word_counts(docs, text_col).orderBy(F.desc("n"), "word").limit(VOCABULARY).collect()
+    frequent, counts, shares = leaf_shares(stored(word_counts(docs, text_col), "word-counts"))
     spark = docs.sparkSession
-    vocabulary = spark.sparkContext.broadcast(Vocabulary([(bytes(r["word"]), r["n"]) for r in counts]))
-    source = docs.select(F.col(id_col).alias("id"), text_of(text_col).alias("text"))
+    vocabulary = spark.sparkContext.broadcast(Vocabulary(frequent))
+    source = docs.select(
+        F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"), text_of(text_col).alias("text")
+    )
     kind = source.schema["id"].dataType.simpleString()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [vocabulary.value.encode(t.as_py()) for t in batch["text"]]
-            classes, within = pa.array([c for c, _ in found], pa.binary()), pa.array([w for _, w in found], pa.float64())
-            yield pa.record_batch([batch["id"], classes, within], ["id", "classes", "within"])
+            leaves, others = pa.array([x for x, _ in found], pa.binary()), pa.array([x for _, x in found], pa.list_(pa.binary()))
+            yield pa.record_batch([batch["row"], batch["id"], leaves, others], ["row", "id", "leaves", "others"])
 
-    encoded = stored(source.mapInArrow(encode, f"id {kind}, classes binary, within double"), "word-classes")
-    weights = spark.sparkContext.broadcast(train_network(encoded, rounds).weights)
+    encoded = source.mapInArrow(encode, f"row long, id {kind}, leaves binary, others array<binary>")
+    encoded = stored(encoded, "word-leaves")
+    weights = spark.sparkContext.broadcast(train_network(encoded, counts, rounds).weights)
 
     @F.arrow_udf("double")
-    def score(classes: pa.Array) -> pa.Array:
+    def score(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         network = Network(weights.value)
-        return pa.array([network.score(np.frombuffer(c.as_py(), np.uint8)) for c in classes], pa.float64())
+        for leaves in texts:
+            yield pa.array([network.score(np.frombuffer(x.as_py(), np.uint16)) for x in leaves], pa.float64())
 
-    n = F.octet_length("classes").cast("long")
+    scored = encoded.select("row", "id", (F.octet_length("leaves") / 2).cast("long").alias("n_words"), score("leaves").alias("known"))
+    within = encoded.select("row", F.explode("others").alias("word")).join(shares, "word").groupBy("row").agg(F.sum("share").alias("within"))
     total = F.col("log_likelihood")
-    return encoded.select(
-        F.col("id").alias(id_col), n.alias("n_words"), (score("classes") + F.col("within")).alias("log_likelihood")
-    ).withColumn("per_word", F.when(F.col("n_words") > 0, total / F.col("n_words")))
+    return (
+        scored.join(within, "row", "left")
+        .select(F.col("id").alias(id_col), "n_words", (F.col("known") + F.coalesce("within", F.lit(0.0))).alias("log_likelihood"))
+        .withColumn("per_word", F.when(F.col("n_words") > 0, total / F.col("n_words")))
+    )
 
 
 def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
