@@ -51,12 +51,18 @@ SYMBOL_OF_BYTE[ord("a") : ord("z") + 1] = SYMBOL_OF_BYTE[ord("A") : ord("Z") + 1
 SYMBOL_OF_BYTE[0x80:] = OTHER_LETTER
 
 WORD_PART = re.compile(r"[^\W\d_]+")
-THREE_EQUAL = re.compile(r"(.)\1\1")
+DOUBLED = re.compile(r"(.)\1")
+
+# Punctuation around words; no look-alike is among it.
+AROUND = ".,;:?\"')[]{}"
+
+# Letters of a fragment, at most, that is joined to its neighbours.
+FRAGMENT = 4
 REMEMBERED_WORDS = 300_000
 
 
 def symbol(char: str) -> int:
-    return ord(char) - 96 if "a" <= char <= "z" else OTHER_LETTER
+    return 0 if char == " " else ord(char) - 96 if "a" <= char <= "z" else OTHER_LETTER
 
 
 def character_costs(docs: DataFrame, text_col: str) -> np.ndarray:
@@ -94,12 +100,12 @@ class Restorer:
         self.costs = costs.tolist()
 
     def read(self, word: str) -> str:
-        """The likeliest clean spelling of a lower-case word."""
+        """The likeliest clean spelling of a lower-case word, or words: a space may part them or be dropped."""
         open_: dict[tuple[int, int], tuple[float, tuple | None, str]] = {(0, 0): (0.0, None, "")}
         for char in word:
             further: dict[tuple[int, int], tuple[float, tuple | None, str]] = {}
             letter = char.isalpha()
-            readings = [(char, 0.0)] if letter else [(c, SWAPPED) for c in LOOK_ALIKES.get(char, "")]
+            readings = [(char, 0.0)] if letter or char == " " else [(c, SWAPPED) for c in LOOK_ALIKES.get(char, "")]
             for (a, b), state in open_.items():
                 cost, _, last = state
                 for c, price in readings:
@@ -121,30 +127,40 @@ class Restorer:
 
     def words(self, word: str) -> tuple[str, ...]:
         """The words that a white-space separated part of a text stands for."""
-        if word.isalpha() and not THREE_EQUAL.search(word):
-            return (word,)
+        if " " in word:
+            return (*self.read(word).split(), *self.words(word.replace(" ", "")))
+        if word.isalpha():
+            return (word, self.read(word)) if DOUBLED.search(word) else (word,)
         parts = [p for p in WORD_PART.findall(word) if len(p) > 1]
-        bare = word.strip(".,;:?\"'()[]{}")
-        if bare == "".join(parts) and not THREE_EQUAL.search(bare):
+        bare = word.strip(AROUND)
+        if bare == "".join(parts) and not DOUBLED.search(bare):
             return tuple(parts)
         return (*parts, self.read(word))
 
 
 def text_parts(text: str) -> list[str]:
-    """Lower-case parts between white space; three or more single characters in a row also count as one."""
+    """Lower-case parts between white space; three or more single characters in a row also count as one, with spaces."""
     parts = text.lower().split()
-    single = [i for i, p in enumerate(parts) if len(p) == 1]
+    single = [i for i, p in enumerate(parts) if len(p) == 1 or len(p) < 4 and len(p.strip(AROUND)) == 1]
     run: list[int] = []
     for i in [*single, -1]:
         if run and i == run[-1] + 1:
             run.append(i)
             continue
         if len(run) > 2:
-            parts.append("".join(parts[k] for k in run))
+            parts.append(" ".join(parts[k].strip(AROUND) or parts[k] for k in run))
         run = [i]
     return parts
 
 
+def joined_fragments(parts: list[str]) -> set[str]:
+    """What two or three short neighbouring parts give together."""
+    bare = [p.strip(AROUND) if len(p) <= FRAGMENT + 2 else "" for p in parts]
+    bare = [p if len(p) <= FRAGMENT else "" for p in bare]
+    pairs = [a + b if a and b else "" for a, b in zip(bare, bare[1:])]
+    return {*pairs, *(ab + c for ab, c in zip(pairs, bare[2:]) if ab and c)}
+
+
 class ToxicityModel:
     """Scores whole texts from 0 to 1 by the words that they stand for."""
 
@@ -161,7 +177,9 @@ class ToxicityModel:
     def score(self, text: str) -> float:
         known, weighed = self.known, self.weighed
         found: set[str] = set()
-        for part in text_parts(text):
+        parts = text_parts(text)
+        found.update(self.weights.keys() & joined_fragments(parts))
+        for part in parts:
             words = known.get(part)
             if words is None:
                 words = weighed(part)

@@ -44,6 +44,16 @@ def test_disguised_words_are_caught(spark, documents, corpus):
     assert kept.columns == docs.columns and kept.count() == sum(1 for r in found.values() if not r.predicted)
 
 
+def test_spaced_doubled_and_split_spellings(spark, documents, corpus):
+    # deliberately disguised spellings of the invented words
+    disguised = ["a g l o r b i n", "g l o r b i n s n a f t e d", "g l o r b i n.", "glor bin", "sna fted,", "gloorbin", "ssnafted", "snaft3dd"]
+    docs = documents([r[:2] for r in corpus] + [(2000 + i, f"table {w} river") for i, w in enumerate(disguised)])
+    labels = spark.createDataFrame([(r[0], r[2]) for r in corpus], "doc_id long, toxic int")
+    found = {r.doc_id: r.predicted for r in toxicity.score_documents(docs, labels).collect()}
+    assert [w for i, w in enumerate(disguised) if not found[2000 + i]] == []
+    assert toxicity.Restorer(toxicity.character_costs(documents([(1, "clown " * 50)]), "text")).words("(lown")[-1] == "clown"
+
+
 def test_no_labels_and_no_documents(spark, documents):
     labels = spark.createDataFrame([], "doc_id long, toxic int")
     assert toxicity.score_documents(documents([(1, "a")]), labels).first().predicted == 0
