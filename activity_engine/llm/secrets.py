@@ -150,7 +150,7 @@ def scan_secrets(
     # rows whose only candidates were opaque and not reported
     unlisted = candidates.filter(F.size("spans") > 0).join(listed.select("row"), "row", "left_anti")
     rest = unlisted.select("row", "id", F.array().cast(listed.schema["found"].dataType).alias("found"))
-    count = lambda k: F.size(F.filter("found", lambda s: s["order"] == k + 1)).cast("long")
+    count = lambda k: F.size(F.filter("found", lambda s: s["order"] == k + 1)).cast("long")
     base = F.array_join(F.transform(F.filter("found", lambda s: s["order"] < len(KINDS)), lambda s: s["span"]), ",")
     return (
         none.unionByName(rest)

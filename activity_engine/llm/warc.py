@@ -148,7 +148,7 @@ def parse_record(record: bytes) -> dict:
     digest = fields["WARC-Payload-Digest"].removeprefix("sha1:")
     if fields["WARC-Type"] == "response" and (len(payload) != length or hashlib.sha1(payload).hexdigest() != digest):
         raise ValueError(f"damaged payload of {fields['WARC-Record-ID']}")
-    name = lambda k: fields[k].removeprefix("<urn:page:").removesuffix(">") if k in fields else None
+    name = lambda k: fields[k].removeprefix("<urn:page:").removesuffix(">") if k in fields else None
     return {
         "id": name("WARC-Record-ID") or None,
         "url": fields.get("WARC-Target-URI"),

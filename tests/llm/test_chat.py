@@ -22,7 +22,7 @@ def test_only_maximal_conversations_stay(spark):
     for c, turns in logs.items():
         same.setdefault(tuple(turns), []).append(c)
     maximal = {t: cs for t, cs in same.items() if not any(o != t and o[: len(t)] == t for o in same)}
-    text = lambda t: "\n".join(f"<|im_start|>{r}\n{x}<|im_end|>" for r, x in t)
+    text = lambda t: "\n".join(f"<|im_start|>{r}\n{x}<|im_end|>" for r, x in t)
     assert sorted(map(tuple, found)) == sorted((min(cs), len(cs), len(t), text(t)) for t, cs in maximal.items())
 
 
