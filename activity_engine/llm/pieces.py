@@ -120,14 +120,14 @@ class Normaliser:
     def normalised(self, text: str) -> tuple[bytes, np.ndarray, np.ndarray]:
         """The normal form of ``text``, and where the source of each of its bytes begins and ends."""
         source = text.encode("utf-8", "replace")
-        form, begin = source, np.arange(len(source))
+        form, begin = source, np.arange(len(source), dtype=np.int32)
         end = begin + 1
         if self.map:
             forms, begins, ends, done = [], [], [], 0
             for first, last, new in [*self.map.rewrites(source), (len(source), len(source), b"")]:
                 forms += [source[done:first], new]
-                begins += [begin[done:first], np.full(len(new), first)]
-                ends += [end[done:first], np.full(len(new), last)]
+                begins += [begin[done:first], np.full(len(new), first, np.int32)]
+                ends += [end[done:first], np.full(len(new), last, np.int32)]
                 done = last
             form, begin, end = b"".join(forms), np.concatenate(begins), np.concatenate(ends)
         codes = np.frombuffer(form, np.uint8)
@@ -183,9 +183,9 @@ def encoded(text: Column, model_path: str) -> Column:
     @F.arrow_udf(StructType().add("ids", numbers).add("begins", numbers).add("ends", numbers))
     def encode(texts: pa.Array) -> pa.Array:
         model = piece_model(model_path)
-        found = [model.encode(t or "") for t in texts.to_pylist()]
+        found = [model.encode(t.as_py() or "") for t in texts]
         offsets = pa.array(np.cumsum([0, *(len(ids) for ids, _, _ in found)]), pa.int32())
-        columns = [np.concatenate([f[i] for f in found]).astype(np.int32) for i in range(3)] if found else [np.zeros(0, np.int32)] * 3
+        columns = [np.concatenate([np.zeros(0, np.int32), *(f[i] for f in found)]) for i in range(3)]
         return pa.StructArray.from_arrays([pa.ListArray.from_arrays(offsets, pa.array(c)) for c in columns], ["ids", "begins", "ends"])
 
     return encode(text)
@@ -197,7 +197,7 @@ def decoded(ids: Column, model_path: str) -> Column:
     @F.arrow_udf(StringType())
     def decode(lists: pa.Array) -> pa.Array:
         merger = piece_processor(model_path)
-        return pa.array(merger.decode(lists.to_pylist(), num_threads=1) if len(lists) else [], pa.string())
+        return pa.array([merger.decode(ids.values.to_numpy().tolist()) for ids in lists], pa.string())
 
     return decode(ids)
 
