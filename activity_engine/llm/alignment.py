@@ -33,7 +33,7 @@ SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)
 BROADCAST_PAIRS = 3_000_000
 
 # Characters of text that a task lays out at a time.
-LAID_OUT = 4_000_000
+LAID_OUT = 250_000
 
 LINKS = "array<struct<a: int, b: int, links: int>>"
 
@@ -68,6 +68,13 @@ def piece_bytes(path: str) -> TokenBytes:
     ])
 
 
+@lru_cache(maxsize=2)
+def decimals(last: int) -> np.ndarray:
+    """The digits of every number up to ``last``, zero bytes behind them."""
+    numbers = np.array([str(i).encode() for i in range(last + 1)])
+    return numbers.view(np.uint8).reshape(last + 1, -1)
+
+
 class Alignment:
     """Tokens ``a`` and ``b`` of one line of text, whose lengths in bytes add up to the same."""
 
@@ -98,10 +105,9 @@ class Alignment:
         order = np.lexsort((side, group))
         ids, group, side = ids[order], group[order], side[order]
         last = np.append((group[1:] != group[:-1]) | (side[1:] != side[:-1]), True)
-        digits = 10 ** np.arange(9, -1, -1)
-        shown = np.zeros((len(ids), 11), np.uint8)
-        shown[:, :10] = np.where((ids[:, None] >= digits) | (digits == 1), ids[:, None] // digits % 10 + ord("0"), 0)
-        shown[:, 10] = np.where(last, np.where(side == 0, ord("|"), ord(";")), ord(","))
+        digits = decimals(int(ids.max(initial=0)) | 0xFFFF)
+        mark = np.where(last, np.where(side == 0, ord("|"), ord(";")), ord(",")).astype(np.uint8)
+        shown = np.column_stack([digits[ids], mark])
         size = np.cumsum(np.count_nonzero(shown, axis=1))
         return shown[shown != 0].tobytes(), size[last & (side == 1)]
 
@@ -125,33 +131,33 @@ def aligned_tokens(
         (a_encoder, a_bytes), b_encoder, b_bytes = byte_level(ranks_path), piece_processor(model_path), piece_bytes(model_path)
         for batch in batches:
             at = 0
-            texts = batch["text"].to_pylist()
-            while at < len(texts):
-                until, size = at, 0
-                while until < len(texts) and (until == at or size + len(texts[until]) <= LAID_OUT):
-                    size += len(texts[until])
-                    until += 1
-                tokens = [_tokens(t, a_encoder, a_bytes, b_encoder, b_bytes) for t in texts[at:until]]
-                yield _aligned(batch["id"][at:until], tokens, a_bytes, b_bytes)
-                at = until
+            tokens, size = [], 0
+            for row, text in enumerate(batch["text"], 1):
+                line = text.as_py()
+                tokens.append(_tokens(line, a_encoder, a_bytes, b_encoder, b_bytes))
+                size += len(line)
+                if size >= LAID_OUT or row == len(batch):
+                    yield _aligned(batch["id"][at:row], tokens, a_bytes, b_bytes)
+                    at, tokens, size = row, [], 0
 
     id_type = source.schema["id"].dataType.simpleString()
     return source.mapInArrow(align, f"id {id_type}, n_a long, n_b long, n_groups long, groups string, links {LINKS}")
 
 
-def _tokens(text: str, a_encoder, a_bytes: TokenBytes, b_encoder, b_bytes: TokenBytes) -> tuple[list[int], list[int]]:
+def _tokens(text: str, a_encoder, a_bytes: TokenBytes, b_encoder, b_bytes: TokenBytes) -> tuple[np.ndarray, np.ndarray]:
+    """Ids of both sides, or none if either does not write the text back."""
     if text:
         line = " " + text
         a, b = a_encoder.encode_ordinary(line), b_encoder.encode(text)
         if a_bytes.text(a) == b_bytes.text(b) == line.encode("utf-8", "replace"):
-            return a, b
-    return [], []
+            return np.array(a), np.array(b)
+    return np.zeros(0, np.int64), np.zeros(0, np.int64)
 
 
-def _aligned(ids: pa.Array, tokens: list[tuple[list[int], list[int]]], a_bytes: TokenBytes, b_bytes: TokenBytes) -> pa.RecordBatch:
+def _aligned(ids: pa.Array, tokens: list[tuple[np.ndarray, np.ndarray]], a_bytes: TokenBytes, b_bytes: TokenBytes) -> pa.RecordBatch:
     """All texts are aligned as one line, which never joins two: both sides end a token with each text."""
     n_a, n_b = (np.array([len(t[side]) for t in tokens]) for side in (0, 1))
-    a, b = (np.fromiter((i for t in tokens for i in t[side]), np.int64, count) for side, count in ((0, n_a.sum()), (1, n_b.sum())))
+    a, b = (np.concatenate([t[side] for t in tokens]) for side in (0, 1))
     found = Alignment(a, b, a_bytes.lengths[a], b_bytes.lengths[b])
     text_of_a = np.repeat(np.arange(len(tokens)), n_a)
     first_of_group = np.flatnonzero(np.diff(found.a_group, prepend=-1))
