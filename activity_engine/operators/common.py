@@ -41,7 +41,3 @@ def lookup(df: DataFrame, dim: DataFrame, keys: Sequence[str], how: str = "left"
     """
     return df.join(dim, list(keys), how)
 
-
-def fill_defaults(df: DataFrame, defaults: dict) -> DataFrame:
-    """Replace nulls of the named columns with their defaults."""
-    return df.fillna(defaults)

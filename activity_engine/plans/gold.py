@@ -19,12 +19,14 @@ from activity_engine.plans.silver import (
     flat_commits,
     projected_contributors,
     projected_repos,
+    repo_lookup,
     selected_repos,
     silver_commit_rows,
     silver_contributor_rows,
     with_ctes,
+    written_table,
 )
-from activity_engine.session import configure, ensure_checkpoint_dir
+from activity_engine.session import configure
 
 # --- SQL building blocks ---------------------------------------------------
 
@@ -281,7 +283,8 @@ def ordered_report(spark: SparkSession, data_dir: str, rows: int = 20) -> DataFr
 def duplicate_commit_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Duplicate commit keys before dedup and after (expected 0)."""
     configure(spark)
-    linked = silver_ops.commits_with_repo_id(flat_commits(spark, data_dir), selected_repos(spark, data_dir))
+    linked = silver_ops.commits_with_repo_id(flat_commits(spark, data_dir), repo_lookup(spark, data_dir))
+    linked = written_table(linked, "linked-commits")
     return quality.duplicate_commit_keys(linked, silver_ops.dedup_commits(linked))
 
 
@@ -334,14 +337,15 @@ SUMMARY_DATASETS = (
 def dataset_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row count of each silver and gold dataset of the run summary.
 
-    The silver tables are checkpointed first (lineage cut, written once to the
-    checkpoint folder) so that the ten counts do not recompute them.
+    The silver tables are written first, so that the ten counts do not
+    recompute them and read only the columns that they need.
     """
     configure(spark)
-    ensure_checkpoint_dir(spark)
-    repos = selected_repos(spark, data_dir).checkpoint()
-    commits = silver_ops.silver_commits(flat_commits(spark, data_dir), repos).checkpoint()
-    contributors = silver_ops.silver_contributors(projected_contributors(spark, data_dir), repos).checkpoint()
+    repos = repo_lookup(spark, data_dir)
+    commits = written_table(silver_ops.silver_commits(flat_commits(spark, data_dir), repos), "commits")
+    contributors = written_table(
+        silver_ops.silver_contributors(projected_contributors(spark, data_dir), repos), "contributors"
+    )
     frames = {"repositories": repos, "commits": commits, "contributors": contributors}
     frames.update(gold_frames(repos, commits, contributors))
     return quality.dataset_row_counts({name: frames[name] for name in SUMMARY_DATASETS})

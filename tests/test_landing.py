@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from records import DAY, commit, contributor, frame, repo
 
 from activity_engine.operators import land, landing, merge, silver
-from activity_engine.operators.numbering import number_rows, range_sorted
+from activity_engine.operators.numbering import number_as_read, number_rows, range_sorted
 from activity_engine.sources import landing as pages_io
 from activity_engine.sources import tables
 
@@ -33,6 +33,20 @@ def test_number_rows_matches_brute_force_with_a_hot_group(spark):
         assert [(r.k, r.s) for r in got_order] == [(r.k, r.s) for r in expected]
 
 
+def test_rows_are_numbered_where_they_are_read(spark, tmp_path):
+    rng = random.Random(8)
+    rows = [("hot" if rng.random() < 0.6 else rng.choice(["a", "b", None]), rng.choice([1, 2, None]), i) for i in range(4000)]
+    spark.createDataFrame(rows, "g string, h int, i int").repartition(9).write.parquet(f"{tmp_path}/rows")
+    scan = spark.read.parquet(f"{tmp_path}/rows").filter("i >= 10")
+    numbered, counts = number_as_read(scan, ["g", "h"])
+    found = {}
+    for r in numbered.collect():
+        found.setdefault((r.g, r.h), []).append(r.position)
+    assert sum(map(len, found.values())) == 3990
+    assert all(sorted(p) == list(range(1, len(p) + 1)) for p in found.values())
+    assert {(r.g, r.h): r.rows for r in counts.collect()} == {k: len(p) for k, p in found.items()}
+
+
 def test_path_partitions_decode_and_keep_text(spark):
     files = spark.createDataFrame(
         [
