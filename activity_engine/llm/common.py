@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from activity_engine.session import configure
+from activity_engine.session import configure, stored
 from activity_engine.sources.tables import read_table
 
 # Texts can be long, so few go to a Python worker at a time.
@@ -36,6 +36,26 @@ def text_of(column: str | Column) -> Column:
     return F.coalesce(F.col(column) if isinstance(column, str) else column, F.lit(""))
 
 
+def kept_rows(docs: DataFrame, marked: DataFrame, id_col: str, digest: Column) -> DataFrame:
+    """The rows of ``docs`` that ``marked`` keeps, with all their columns.
+
+    ``marked`` has the ``id``, the text's ``digest`` and ``kept`` for every row;
+    ``digest`` computes that digest on ``docs``.  A row goes by id and text, so
+    an id used for two texts loses only one of them.  Of rows that repeat both,
+    one stays.  Missing ids are one id.
+    """
+    decided = marked.groupBy("id", "digest").agg(F.max("kept").alias("kept"), F.count(F.lit(1)).alias("n"))
+    decided = decided.filter("NOT kept OR n > 1").select(F.struct("id", "digest").alias("__decided"), F.col("kept").alias("__kept"))
+    decided = stored(decided, "decided-rows")
+    keyed = docs.select("*", F.struct(docs[id_col].alias("id"), digest.alias("digest")).alias("__row"))
+    same = keyed["__row"].eqNullSafe(decided["__decided"])
+    others = keyed.join(decided, same, "left_anti")
+    repeated = decided.filter("__kept")
+    if not repeated.isEmpty():
+        others = others.unionByName(keyed.join(repeated, same, "left_semi").dropDuplicates(["__row"]))
+    return others.drop("__row")
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get(SHUFFLE_PARTITIONS))
 

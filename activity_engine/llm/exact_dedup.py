@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from activity_engine.llm.common import corpus_table, text_of
+from activity_engine.llm.common import corpus_table, kept_rows, text_of
 from activity_engine.session import stored
 
 # The summary holds this many counters, so at most so many winners are broadcast.
@@ -56,10 +56,15 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
 
 def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` that stay, with all their columns."""
-    dropped = exact_duplicates(docs, id_col, text_col).filter(~F.col("kept"))
-    dropped = stored(dropped.select(F.col(id_col).alias("__dropped")), "exact-copies")
-    return docs.join(dropped, docs[id_col] == dropped["__dropped"], "left_anti")
+    """``docs`` with one row of each text, that with the largest id, and all its columns.
+
+    A null text equals an empty one.  Of rows that repeat the winner's id one
+    stays, and so does one of a group without ids.  An id used for different
+    texts is judged text by text.  An empty table stays empty.
+    """
+    found = exact_duplicates(docs, id_col, text_col)
+    marked = found.select(F.col(id_col).alias("id"), F.col("text_sha256").alias("digest"), "kept")
+    return kept_rows(docs, marked, id_col, F.sha2(text_of(docs[text_col]), 256))
 
 
 def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -210,12 +210,12 @@ def mix_documents(
     last = pieces.filter("first_word = 0").groupBy("number", "copy").agg(F.max(place(F.col("id"))).alias("last"))
     passes = last.groupBy("number").agg(F.collect_list("last").alias("__passes"))
     begun = stored(sources.join(passes, "number").select(F.col("source").alias("__source"), "__passes"), "passes")
-    times = F.size(F.filter("__passes", lambda end: place(docs[id_col]) <= end))
-    copies = F.when(text_of(docs[text_col]).rlike(WORD), times).otherwise(1)
+    times = F.size(F.filter("__passes", lambda end: place(docs[f"`{id_col}`"]) <= end))
+    copies = F.when(text_of(docs[f"`{text_col}`"]).rlike(WORD), times).otherwise(1)
     return (
-        docs.join(begun, docs[source_col].eqNullSafe(begun["__source"]), "left")
-        .withColumn("__copy", F.explode(F.array_repeat(F.lit(1), copies)))
-        .select(*docs.columns)
+        docs.join(begun, docs[f"`{source_col}`"].eqNullSafe(begun["__source"]), "left")
+        .select(F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("__row"), F.explode(F.array_repeat(F.lit(1), copies)))
+        .select("__row.*")
     )
 
 

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from activity_engine.llm.cells import HIGH, LOW, OWN, meeting_groups
-from activity_engine.llm.common import corpus_table, text_of, whole_groups
+from activity_engine.llm.common import corpus_table, kept_rows, text_of, whole_groups
 from activity_engine.llm.paths import spanning_paths
 from activity_engine.operators.components import connected_components
 from activity_engine.session import stored
@@ -64,15 +64,17 @@ def fingerprint(text: str, shingle: int) -> int:
 
 
 def fingerprints(docs: DataFrame, id_col: str, text_col: str, shingle: int) -> DataFrame:
-    """``(id, fingerprint)`` of every row."""
+    """``(id, text_hash, fingerprint)`` of every row."""
 
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [fingerprint(text.as_py(), shingle) for text in batch["text"]]
-            yield pa.record_batch([batch["id"], pa.array(found, pa.int64())], ["id", "fingerprint"])
+            yield pa.record_batch([batch["id"], batch["text_hash"], pa.array(found, pa.int64())], ["id", "text_hash", "fingerprint"])
 
-    source = docs.select(F.col(id_col).alias("id"), text_of(text_col).alias("text"))
-    return source.mapInArrow(of_batches, f"id {source.schema['id'].dataType.simpleString()}, fingerprint long")
+    text = text_of(text_col)
+    source = docs.select(F.col(id_col).alias("id"), F.xxhash64(text).alias("text_hash"), text.alias("text"))
+    id_type = source.schema["id"].dataType.simpleString()
+    return source.mapInArrow(of_batches, f"id {id_type}, text_hash long, fingerprint long")
 
 
 def simhash_groups(
@@ -80,10 +82,12 @@ def simhash_groups(
 ) -> DataFrame:
     """One row per row of ``docs``: its fingerprint and the group it belongs to.
 
-    Returns ``id_col``, ``fingerprint`` (16 hex digits) and ``component_id``,
-    the smallest id that links lead to.  Null and blank texts have fingerprint
-    zero and link like any other.  Null ids never name a group; other columns
-    are not read.  An empty table gives an empty result.
+    Returns ``id_col``, ``fingerprint`` (16 hex digits), ``component_id``, the
+    smallest id that links lead to, ``text_hash``, which tells texts apart, and
+    ``component``, which tells groups apart even where an id is used twice.
+    Null and blank texts have fingerprint zero and link like any other.  Null
+    ids never name a group; other columns are not read.  An empty table gives
+    an empty result.
     """
     prints = stored(fingerprints(docs, id_col, text_col, shingle), "fingerprints")
     distinct = stored(prints.groupBy("fingerprint").agg(F.min("id").alias("first_id")), "distinct-fingerprints")
@@ -92,22 +96,32 @@ def simhash_groups(
         "component", F.coalesce("component", "fingerprint")
     )
     named = member.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    groups = stored(member.join(named, "component").select("fingerprint", "component_id"), "fingerprint-groups")
+    groups = stored(member.join(named, "component").select("fingerprint", "component", "component_id"), "fingerprint-groups")
     return prints.join(groups, "fingerprint").select(
         F.col("id").alias(id_col),
         F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
         "component_id",
+        "text_hash",
+        "component",
     )
 
 
 def drop_near_duplicates(
     docs: DataFrame, shingle: int = 4, max_bits: int = 4, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """``docs`` with one document of each group, that with the smallest id; rows without id stay."""
-    groups = simhash_groups(docs, shingle, max_bits, id_col, text_col)
-    dropped = groups.filter(F.col(id_col) != F.col("component_id")).select(F.col(id_col).alias("__dropped"))
-    dropped = stored(dropped, "near-copies")
-    return docs.join(dropped, docs[id_col] == dropped["__dropped"], "left_anti")
+    """``docs`` with one document of each group, that with the smallest id, and all its columns.
+
+    If that id stands for several texts of the group, one of them stays, and
+    of rows that repeat id and text one does.  Rows without id stay.  Null
+    texts are empty; an empty table stays empty.
+    """
+    groups = stored(simhash_groups(docs, shingle, max_bits, id_col, text_col).withColumnRenamed(id_col, "id"), "near-groups")
+    row = F.struct("id", "text_hash")
+    first = groups.filter("id IS NOT NULL").groupBy("component").agg(F.min(row).alias("first"))
+    marked = groups.join(first, "component", "left").select(
+        "id", F.col("text_hash").alias("digest"), (F.col("id").isNull() | F.coalesce(row == F.col("first"), F.lit(False))).alias("kept")
+    )
+    return kept_rows(docs, marked, id_col, F.xxhash64(text_of(docs[text_col])))
 
 
 def fingerprint_links(distinct: DataFrame, max_bits: int) -> DataFrame:

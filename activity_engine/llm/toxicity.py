@@ -15,12 +15,13 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Set
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType, StructType
 
 from activity_engine.llm.common import corpus_table, text_of
 from activity_engine.session import stored
@@ -28,9 +29,8 @@ from activity_engine.session import stored
 # Labelled rows that the word model is fitted on, at most.
 TRAINING_DOCUMENTS = 12_000
 
-# Words that the model weighs, at most, and how much more frequent in toxic texts they must be.
-MODEL_WORDS = 512
-LEAST_CHI_SQUARE = 10.0
+# How much more frequent in toxic texts a word must be for the model to weigh it: four standard deviations.
+LEAST_CHI_SQUARE = 16.0
 
 TOXIC_FROM = 0.7
 
@@ -164,8 +164,9 @@ def joined_fragments(parts: list[str]) -> set[str]:
 class ToxicityModel:
     """Scores whole texts from 0 to 1 by the words that they stand for."""
 
-    def __init__(self, restorer: Restorer, weights: dict[str, float], bias: float) -> None:
+    def __init__(self, restorer: Restorer, weights: dict[str, float], bias: float, split: Set[str] = frozenset()) -> None:
         self.restorer, self.weights, self.bias = restorer, weights, bias
+        self.split = split  # weighed words that also count when neighbouring fragments give them
         self.known: dict[str, tuple[str, ...]] = {}
 
     def weighed(self, part: str) -> tuple[str, ...]:
@@ -178,7 +179,7 @@ class ToxicityModel:
         known, weighed = self.known, self.weighed
         found: set[str] = set()
         parts = text_parts(text)
-        found.update(self.weights.keys() & joined_fragments(parts))
+        found.update(self.split & joined_fragments(parts))
         for part in parts:
             words = known.get(part)
             if words is None:
@@ -190,53 +191,66 @@ class ToxicityModel:
 
 
 def training_words(texts: DataFrame, restorer: Restorer) -> DataFrame:
-    """``(label, words)``: the distinct words that each labelled text stands for."""
+    """``(row, label, words, joined)``: what each labelled text says, and what its neighbouring fragments would give."""
     shared = texts.sparkSession.sparkContext.broadcast(restorer)
 
-    @F.arrow_udf("array<string>")
-    def words(column: pa.Array) -> pa.Array:
-        found = ({w for p in set(text_parts(t.as_py())) for w in shared.value.words(p)} for t in column)
-        return pa.array([sorted(f) for f in found], pa.list_(pa.string()))
+    @F.arrow_udf(StructType().add("words", ArrayType(StringType())).add("joined", ArrayType(StringType())))
+    def read(column: pa.Array) -> pa.Array:
+        parts = [text_parts(t.as_py()) for t in column]
+        words = [sorted({w for p in set(ps) for w in shared.value.words(p)}) for ps in parts]
+        joined = [sorted(joined_fragments(ps)) for ps in parts]
+        return pa.StructArray.from_arrays([pa.array(x, pa.list_(pa.string())) for x in (words, joined)], ["words", "joined"])
 
-    return stored(texts.select("label", words("text").alias("words")), "training-words")
+    found = texts.select("label", read("text").alias("said"))
+    return stored(found.select(F.monotonically_increasing_id().alias("row"), "label", "said.*"), "training-words")
 
 
-def telling_words(texts: DataFrame) -> list[str]:
-    """The words that toxic texts use most clearly more often than others, by chi-square."""
+def telling_words(texts: DataFrame) -> DataFrame:
+    """The words that toxic texts use clearly more often than others, by chi-square.
+
+    ``split`` tells which of them also count when neighbouring fragments give
+    them: those that no clean text's fragments do, as "now here" may give
+    "nowhere".
+    """
     n, toxic = texts.agg(F.count(F.lit(1)), F.coalesce(F.sum("label"), F.lit(0))).first()
-    if not 0 < toxic < n:
-        return []
-    share = toxic / n
+    share = toxic / n if n else 0.0
     above = F.col("toxic") - share * F.col("n")
     counts = (
         texts.select("label", F.explode("words").alias("word"))
         .groupBy("word")
         .agg(F.sum("label").alias("toxic"), F.count(F.lit(1)).alias("n"))
-        .withColumn("strength", above * above / (F.col("n") * share * (1 - share)))
-        .filter((above > 0) & (F.col("strength") >= LEAST_CHI_SQUARE))
+        .filter((above > 0) & (above * above >= LEAST_CHI_SQUARE * F.col("n") * share * (1 - share)) & F.lit(toxic < n))
     )
-    return [r["word"] for r in counts.orderBy(F.desc("strength"), "word").limit(MODEL_WORDS).collect()]
+    harmless = texts.filter("label = 0").select(F.explode("joined").alias("word")).distinct().withColumn("harmless", F.lit(True))
+    return stored(counts.join(harmless, "word", "left").select("word", F.col("harmless").isNull().alias("split")), "telling-words")
 
 
-def fit_weights(texts: DataFrame, words: list[str]) -> tuple[dict[str, float], float]:
-    """A weight for each word and the bias, by Newton's method on how often each mix of them occurs."""
-    known = F.array(*map(F.lit, words)).cast("array<string>")
-    mixes = texts.groupBy("label", F.array_intersect("words", known).alias("found")).count().collect()
-    mixes.sort(key=lambda r: (r["label"], r["found"]))
+def fit_weights(texts: DataFrame, telling: DataFrame) -> tuple[dict[str, float], float]:
+    """A weight for each telling word and the bias: a logistic model on the words that scoring finds in each text.
+
+    Only telling words and the mixes of them in the bounded sample come to the
+    driver.  Weights move by their own curvature, shared among a text's words.
+    """
+    said = texts.select("row", "label", F.explode_outer("words").alias("word")).join(telling.select("word"), "word", "left_semi")
+    split = texts.select("row", "label", F.explode("joined").alias("word")).join(telling.filter("split").select("word"), "word", "left_semi")
+    found = texts.select("row", "label", F.lit(None).cast("string").alias("word")).unionByName(said).unionByName(split)
+    mixes = found.groupBy("row", "label").agg(F.sort_array(F.collect_set("word")).alias("words")).groupBy("label", "words").count().collect()
+    mixes.sort(key=lambda r: (r["label"], r["words"]))
+    words = sorted({w for m in mixes for w in m["words"]})
     column = {w: i for i, w in enumerate(words)}
-    x = np.zeros((len(mixes), len(words) + 1))
-    x[:, -1] = 1
-    for row, mix in enumerate(mixes):
-        x[row, [column[w] for w in mix["found"]]] = 1
+    bias = len(words)  # every text has it
+    sizes = [len(m["words"]) + 1 for m in mixes]
+    row = np.repeat(np.arange(len(mixes)), sizes)
+    col = np.array([i for m in mixes for i in (*(column[w] for w in m["words"]), bias)], np.int64)
     labels, times = (np.array([r[k] for r in mixes], float) for k in ("label", "count"))
-    penalty = np.full(x.shape[1], 0.05)
-    penalty[-1] = 1e-3
-    beta = np.zeros(x.shape[1])
-    for _ in range(50):
-        p = 1 / (1 + np.exp(-np.clip(x @ beta, -30, 30)))
-        slope = x.T @ (times * (labels - p)) - penalty * beta
-        step = np.linalg.solve((x.T * (times * p * (1 - p))) @ x + np.diag(penalty), slope)
-        beta += np.clip(step, -2, 2)
+    penalty = np.append(np.full(bias, 0.05), 1e-3)
+    beta = np.zeros(bias + 1)
+    for _ in range(3000):
+        p = 1 / (1 + np.exp(-np.clip(np.bincount(row, beta[col], len(mixes)), -30, 30)))
+        slope = np.bincount(col, (times * (labels - p))[row], bias + 1) - penalty * beta
+        curve = np.bincount(col, (times * p * (1 - p) * sizes)[row], bias + 1) + penalty
+        step = np.clip(slope / curve, -1, 1)
+        beta += step
         if np.abs(step).max() < 1e-6:
             break
     return dict(zip(words, beta[:-1].tolist(), strict=True)), float(beta[-1])
@@ -265,8 +279,9 @@ def fit_toxicity(
     rows = docs.join(F.broadcast(chosen), docs[id_col] == chosen["__id"])
     rows = rows.groupBy(text_of(text_col).alias("text")).agg(F.max("__label").alias("label"))
     texts = training_words(rows, restorer)
-    weights, bias = fit_weights(texts, telling_words(texts))
-    return ToxicityModel(restorer, weights, bias)
+    telling = telling_words(texts)
+    weights, bias = fit_weights(texts, telling)
+    return ToxicityModel(restorer, weights, bias, {r["word"] for r in telling.filter("split").collect()})
 
 
 def toxicity_score(docs: DataFrame, model: ToxicityModel, text_col: str = "text"):

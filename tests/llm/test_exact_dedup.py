@@ -36,6 +36,12 @@ def test_kept_documents_keep_their_columns(documents):
     assert sorted(r.doc_id for r in kept.collect()) == [2, 3, 5]
 
 
+def test_rows_go_by_id_and_text(documents):
+    docs = documents([(1, "a"), (2, "a"), (1, "only here"), (7, "c"), (7, "c"), (7, "c"), (None, "d"), (None, "d"), (None, "a")])
+    kept = exact_dedup.drop_exact_duplicates(docs).collect()
+    assert sorted((str(r.doc_id), r.text) for r in kept) == [("1", "only here"), ("2", "a"), ("7", "c"), ("None", "d")]
+
+
 def test_empty_table_and_missing_ids(documents):
     assert exact_dedup.exact_duplicates(documents([])).count() == 0
     found = exact_dedup.exact_duplicates(documents([(None, "a"), (None, "a"), (None, "b"), (3, "b")]))

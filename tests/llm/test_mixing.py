@@ -97,3 +97,10 @@ def test_empty_table_and_repeated_rows(documents):
     assert mixing.words_taken(documents([(1, "")])).first().taken == 0
     found = mixing.words_taken(documents([(1, "a b"), (1, "a b"), (None, "a b"), (1, None), (1, None)]))
     assert found.count() == 5 and found.agg({"taken": "sum"}).first()[0] == 9
+
+
+def test_any_column_names_stay(documents):
+    docs = documents([(i, "a b c", "s") for i in range(20)]).selectExpr("*", "doc_id AS `meta.url`", "1 AS __copy", "2 AS col")
+    mixed = mixing.mix_documents(docs)
+    assert mixed.columns == docs.columns
+    assert mixed.filter("`meta.url` = doc_id AND __copy = 1 AND col = 2").count() == mixed.count() > 0

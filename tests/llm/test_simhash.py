@@ -90,3 +90,10 @@ def test_one_document_of_each_group_stays(documents):
 
 def test_empty_table(documents):
     assert simhash.simhash_groups(documents([])).count() == 0
+
+
+def test_one_row_of_each_group_stays(documents):
+    text = " ".join(f"w{i}" for i in range(300))
+    rows = [(3, text), (1, text), (1, text), (1, "something else entirely, said once"), (2, text + " w1"), (None, text), (None, text)]
+    kept = simhash.drop_near_duplicates(documents(rows)).collect()
+    assert sorted((str(r.doc_id), r.text) for r in kept) == sorted([("1", text), ("1", rows[3][1]), ("None", text)])

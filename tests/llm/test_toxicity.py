@@ -54,6 +54,18 @@ def test_spaced_doubled_and_split_spellings(spark, documents, corpus):
     assert toxicity.Restorer(toxicity.character_costs(documents([(1, "clown " * 50)]), "text")).words("(lown")[-1] == "clown"
 
 
+def test_neighbouring_words_that_spell_a_marked_one_are_clean(spark, documents):
+    draw = random.Random(3)
+    rows = []
+    for i in range(600):
+        words = draw.choices(PLAIN, k=20)
+        words[9:11] = ["nowhere", "stone"] if i % 5 == 0 else ["now", "here"]
+        rows.append((i, " ".join(words), int(i % 5 == 0)))
+    labels = spark.createDataFrame([(i, label) for i, _, label in rows], "doc_id long, toxic int")
+    found = toxicity.score_documents(documents([r[:2] for r in rows]), labels).collect()
+    assert {r.doc_id: r.predicted for r in found} == {i: label for i, _, label in rows}
+
+
 def test_no_labels_and_no_documents(spark, documents):
     labels = spark.createDataFrame([], "doc_id long, toxic int")
     assert toxicity.score_documents(documents([(1, "a")]), labels).first().predicted == 0
