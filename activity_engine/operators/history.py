@@ -1,4 +1,4 @@
-"""Change between consecutive snapshots of a repository.
+"""Repositories over time: changes between snapshots, activity over renames, weekly series.
 
 Each window is partitioned by repository and ordered by snapshot date, so it
 holds one row per snapshot of one repository: bounded by the number of
@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from activity_engine.functions.timestamps import date_start, utc_date
 from activity_engine.operators.silver import repo_versions
+from activity_engine.session import stored
 
 
 def _previous(keys: list[str], order: str) -> Window:
@@ -96,3 +98,80 @@ def repository_changes(projected: DataFrame) -> DataFrame:
         changes.append(change(F.col(c) != F.col(f"old_{c}"), "extract_date", c, F.col(f"old_{c}"), F.col(c)))
     found = F.explode(F.array_compact(F.array(*changes))).alias("found")
     return versions.join(snapshots, ["org", "extract_date"]).select("org", "repo_id", found).select("org", "repo_id", "found.*")
+
+
+def activity_across_renames(commits: DataFrame, versions: DataFrame) -> DataFrame:
+    """Different commits per repository over all the names it has had.
+
+    ``commits`` has ``org``, ``repo``, ``extract_date`` and ``sha``;
+    ``versions`` comes from ``repo_versions``.  A name belongs to the
+    repository that bore it in the latest snapshot up to the commit's, else in
+    the earliest later one; of several, to the smallest id.  Names that no
+    repository ever bore are rows of their own, without an id.
+
+    Owners are looked up once per name and snapshot, not per commit.
+    """
+    known = versions.filter("repo_id IS NOT NULL AND repo_name IS NOT NULL")
+    names = known.groupBy("org", "repo_id").agg(
+        F.max_by("repo_name", "extract_date").alias("latest_name"), F.count_distinct("repo_name").alias("name_count")
+    )
+    bearer = F.struct("extract_date", "repo_id")
+    borne = (
+        known.groupBy("org", F.col("repo_name").alias("repo"), "extract_date")
+        .agg(F.min("repo_id").alias("repo_id"))
+        .groupBy("org", "repo")
+        .agg(F.sort_array(F.collect_list(bearer)).alias("bearers"))  # a snapshot each
+    )
+    so_far = F.filter("bearers", lambda b: b["extract_date"] <= F.col("extract_date"))
+    owner = F.coalesce(F.try_element_at(so_far, F.lit(-1)), F.try_element_at("bearers", F.lit(1)))["repo_id"]
+    landed = commits.select("org", "repo", "extract_date").distinct().join(borne, ["org", "repo"], "left")
+    owners = stored(landed.select("org", "repo", "extract_date", owner.alias("repo_id")), "name-owners")
+    unowned = F.when(F.col("repo_id").isNull(), F.col("repo"))
+    counts = (
+        commits.select("org", "repo", "extract_date", "sha")
+        .join(owners, ["org", "repo", "extract_date"])
+        .groupBy("org", "repo_id", unowned.alias("name"))
+        .agg(F.count_distinct("sha").alias("commit_count"))
+    )
+    return counts.join(names, ["org", "repo_id"], "left").select(
+        "org", "repo_id", F.coalesce("name", "latest_name").alias("repo_name"),
+        F.coalesce("name_count", F.lit(1)).cast("long").alias("name_count"), "commit_count",
+    )
+
+
+def weekly_activity_series(pages: DataFrame, commits: DataFrame, versions: DataFrame, days: int = 30) -> DataFrame:
+    """Commits of every repository in every week from the first collected to the last, none skipped.
+
+    ``pages`` are page files (``org``, ``extract_date``, ``source``, ``repo``):
+    a commits page, an empty one too, says that the ``days`` before its date
+    were collected.  ``complete`` is true if all seven days were, so that 0
+    means no activity.  Stars are those of the latest snapshot up to the
+    week's Sunday, null before the first.
+    """
+    repo = ["org", "repo_name"]
+    landed = pages.filter("source = 'commits' AND extract_date IS NOT NULL").select("org", F.col("repo").alias("repo_name"), "extract_date")
+    covered = landed.distinct().select(*repo, F.explode(F.expr(f"sequence(date_sub(extract_date, {days}), date_sub(extract_date, 1))")).alias("day"))
+    weeks = covered.distinct().groupBy(*repo, F.trunc("day", "week").alias("monday")).agg(F.count(F.lit(1)).alias("covered_days"))
+    series = weeks.groupBy(*repo).agg(F.explode(F.expr("sequence(min(monday), max(monday), interval 7 days)")).alias("monday"))
+    counts = (
+        commits.filter("commit_timestamp IS NOT NULL")
+        .groupBy(*repo, F.trunc(utc_date("commit_timestamp"), "week").alias("monday"))
+        .agg(F.count(F.lit(1)).alias("commit_count"))
+    )
+    first = F.min_by("stargazers_count", F.coalesce("repo_id", F.lit(2**63 - 1)))
+    stars = (
+        versions.groupBy(*repo, "extract_date").agg(first.alias("stars"))
+        .groupBy(*repo)
+        .agg(F.sort_array(F.collect_list(F.struct("extract_date", "stars"))).alias("held"))  # a snapshot each
+    )
+    by_sunday = F.filter("held", lambda s: s["extract_date"] <= F.date_add("monday", 6))
+    return (
+        series.join(weeks, [*repo, "monday"], "left")
+        .join(counts, [*repo, "monday"], "left")
+        .join(stars, repo, "left")
+        .select(
+            *repo, date_start("monday").alias("activity_week"), F.coalesce("commit_count", F.lit(0)).alias("commit_count"),
+            F.coalesce(F.col("covered_days") == 7, F.lit(False)).alias("complete"),
+            F.try_element_at(by_sunday, F.lit(-1))["stars"].alias("stargazers_count"),
+        )
+    )
