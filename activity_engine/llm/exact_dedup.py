@@ -63,8 +63,8 @@ def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     texts is judged text by text.  An empty table stays empty.
     """
     found = exact_duplicates(docs, id_col, text_col)
-    marked = found.select(F.col(id_col).alias("id"), F.col("text_sha256").alias("digest"), "kept")
-    return kept_rows(docs, marked, id_col, F.sha2(text_of(docs[text_col]), 256))
+    marked = found.select(F.col(id_col).alias("id"), F.xxhash64("text_sha256").alias("digest"), "kept")
+    return kept_rows(docs, marked, id_col, F.xxhash64(F.sha2(text_of(docs[text_col]), 256)))
 
 
 def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

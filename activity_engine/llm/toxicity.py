@@ -58,7 +58,7 @@ AROUND = ".,;:?\"')[]{}"
 
 # Letters of a fragment, at most, that is joined to its neighbours.
 FRAGMENT = 4
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 150_000
 
 
 def symbol(char: str) -> int:
@@ -193,13 +193,16 @@ class ToxicityModel:
 def training_words(texts: DataFrame, restorer: Restorer) -> DataFrame:
     """``(row, label, words, joined)``: what each labelled text says, and what its neighbouring fragments would give."""
     shared = texts.sparkSession.sparkContext.broadcast(restorer)
+    kind = pa.struct([("words", pa.list_(pa.string())), ("joined", pa.list_(pa.string()))])
 
     @F.arrow_udf(StructType().add("words", ArrayType(StringType())).add("joined", ArrayType(StringType())))
     def read(column: pa.Array) -> pa.Array:
-        parts = [text_parts(t.as_py()) for t in column]
-        words = [sorted({w for p in set(ps) for w in shared.value.words(p)}) for ps in parts]
-        joined = [sorted(joined_fragments(ps)) for ps in parts]
-        return pa.StructArray.from_arrays([pa.array(x, pa.list_(pa.string())) for x in (words, joined)], ["words", "joined"])
+        said = []  # an Arrow array per text, which is far smaller than its words as objects
+        for text in column:
+            parts = text_parts(text.as_py())
+            words = {w for p in set(parts) for w in shared.value.words(p)}
+            said.append(pa.array([{"words": sorted(words), "joined": sorted(joined_fragments(parts))}], kind))
+        return pa.concat_arrays(said) if said else pa.array([], kind)
 
     found = texts.select("label", read("text").alias("said"))
     return stored(found.select(F.monotonically_increasing_id().alias("row"), "label", "said.*"), "training-words")
