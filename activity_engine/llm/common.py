@@ -13,7 +13,7 @@ from activity_engine.session import configure, stored
 from activity_engine.sources.tables import read_table
 
 # Texts can be long, so few go to a Python worker at a time.
-ARROW_ROWS = "2000"
+ARROW_ROWS = "1000"
 
 # Tasks of one shuffle take their count from the session.
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"

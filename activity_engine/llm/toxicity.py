@@ -46,7 +46,7 @@ SWAPPED, REPEATED, SET_APART, LOST = 1.5, 0.3, 0.5, 5.0
 # Symbols of the trigram model: none (0), a to z, any letter outside ASCII.
 SYMBOLS = 28
 OTHER_LETTER = SYMBOLS - 1
-SYMBOL_OF_BYTE = np.zeros(256, np.int64)
+SYMBOL_OF_BYTE = np.zeros(256, np.int16)  # three symbols as one number fit as well
 SYMBOL_OF_BYTE[ord("a") : ord("z") + 1] = SYMBOL_OF_BYTE[ord("A") : ord("Z") + 1] = np.arange(1, 27)
 SYMBOL_OF_BYTE[0x80:] = OTHER_LETTER
 
