@@ -44,10 +44,9 @@ def maximal_conversations(turns: DataFrame, id_col: str = "conv_id") -> DataFram
     ``turns`` has ``turn``, ``role`` and ``text``.  Of equal logs the smallest
     id stays.
     """
-    said = F.sha2(F.concat_ws("\n", F.coalesce("role", F.lit(NO_ROLE)), text_of("text")), 256)
     logs = (
         _turns(turns, id_col)
-        .select("id", "turn", F.unhex(said).alias("said"))
+        .select("id", "turn", F.unhex(_said()).alias("said"))
         .groupBy("id")
         .agg(F.sort_array(F.collect_list(F.struct("turn", "said"))).alias("turns"))
         .select("id", prefix_digests("turns.said").alias("prefixes"))
@@ -75,8 +74,7 @@ def render_conversations(turns: DataFrame, id_col: str = "conv_id") -> DataFrame
     rows = _turns(turns, id_col)
     rows = rows.join(kept, rows["id"].eqNullSafe(kept["kept_id"])).groupBy("id", "logs")
     # the digest orders turns with the same number as in the comparison
-    said = F.sha2(F.concat_ws("\n", F.coalesce("role", F.lit(NO_ROLE)), text_of("text")), 256)
-    ordered = F.sort_array(F.collect_list(F.struct("turn", said.alias("said"), "role", "text")))
+    ordered = F.sort_array(F.collect_list(F.struct("turn", _said().alias("said"), "role", "text")))
     return rows.agg(ordered.alias("turns")).select(
         F.col("id").alias(id_col),
         "logs",
@@ -91,6 +89,11 @@ def _turns(turns: DataFrame, id_col: str) -> DataFrame:
     ).distinct()
 
 
+def _said() -> Column:
+    """Digest of a turn.  Role and text are hashed apart, so a line break in a role moves nothing into the text."""
+    return F.sha2(F.concat(F.sha2("role", 256), F.sha2("text", 256)), 256)
+
+
 def _rendered(turn: Column) -> Column:
     def plain(part: Column) -> Column:
         return F.replace(part, F.lit(MARK), F.lit(MARK_APART))

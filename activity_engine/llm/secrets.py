@@ -2,8 +2,8 @@
 
 Every value that looks like a credential is hashed, and the hash is counted
 over the whole corpus by distinct repositories and owners.  A value that many
-owners have is an example that gets copied; one that few have, and that looks
-random, may be live.  Values without a telling name or form are reported only
+owners have, or that fills many repositories of a few, is an example that gets
+copied; one in few hands and few places that looks random may be live.  Values without a telling name or form are reported only
 if the counts speak for them.
 """
 
@@ -34,8 +34,9 @@ OPAQUE = re.compile(r"[A-Za-z0-9+/_=-]{24,}")
 # In the order in which spans with the same start are listed.
 KINDS = ("assign", "access", "hex", "opaque")
 
-# Values in the hands of more owners than this are examples.
+# Values in the hands of more owners, or in more repositories, than this are examples.
 MOST_OWNERS = 2
+MOST_REPOSITORIES = 20
 
 # A random value has about log2 of its alphabet; prose and patterns have less.
 LEAST_ENTROPY = 3.0
@@ -118,16 +119,19 @@ def scan_secrets(
     repository_col: str = "repository",
     owner_col: str = "owner",
     most_owners: int = MOST_OWNERS,
+    most_repositories: int = MOST_REPOSITORIES,
 ) -> DataFrame:
     """One row per row of ``docs`` with its secrets.
 
     ``n_assign``, ``n_access`` and ``n_hex`` count the base spans, which are
     always reported; ``base_sha256`` is the hash of their list.  ``spans``
     lists them with the opaque values that look random and that at most
-    ``most_owners`` owners have, as ``kind:start:end`` in code points.
-    ``n_live`` and ``n_copied`` count the listed spans that look live and those
-    that more owners have.  Null texts count as empty, repeated rows are
-    scanned each, and other columns are not read.
+    ``most_owners`` owners have in at most ``most_repositories`` repositories,
+    as ``kind:start:end`` in code points.  ``n_live`` and ``n_copied`` count the
+    listed spans that look live and those that more have.  ``repositories`` and
+    ``owners`` say for each listed span how many have its value.  Null texts
+    count as empty, repeated rows are scanned each, and other columns are not
+    read.  An empty table gives an empty result.
     """
     candidates = stored(find_candidates(docs, id_col, text_col, repository_col, owner_col), "secret-candidates")
     owners = stored(ownership(candidates), "secret-owners")
@@ -135,7 +139,7 @@ def scan_secrets(
         candidates.select("row", "id", F.explode("spans").alias("span"))
         .withColumn("digest", F.col("span.digest"))
         .join(owners, "digest")
-        .withColumn("copied", F.col("owners") > most_owners)
+        .withColumn("copied", (F.col("owners") > most_owners) | (F.col("repositories") > most_repositories))
         .withColumn("live", ~F.col("copied") & F.col("span.random"))
         .filter((F.col("span.kind") != "opaque") | F.col("live"))
     )
@@ -143,7 +147,17 @@ def scan_secrets(
     written = F.concat_ws(":", "span.kind", "span.start", "span.end")
     listed = spans.groupBy("row", "id").agg(
         F.sort_array(
-            F.collect_list(F.struct(F.col("span.start").alias("start"), order.alias("order"), written.alias("span"), "live", "copied"))
+            F.collect_list(
+                F.struct(
+                    F.col("span.start").alias("start"),
+                    order.alias("order"),
+                    written.alias("span"),
+                    "live",
+                    "copied",
+                    "repositories",
+                    "owners",
+                )
+            )
         ).alias("found")
     )
     none = candidates.filter(F.size("spans") == 0).select("row", "id", F.array().cast(listed.schema["found"].dataType).alias("found"))
@@ -164,6 +178,8 @@ def scan_secrets(
             F.array_join("found.span", ",").alias("spans"),
             F.size(F.filter("found", lambda s: s["live"])).alias("n_live"),
             F.size(F.filter("found", lambda s: s["copied"])).alias("n_copied"),
+            F.col("found.repositories").alias("repositories"),
+            F.col("found.owners").alias("owners"),
         )
     )
 

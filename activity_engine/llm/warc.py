@@ -1,20 +1,24 @@
 """Web archives packaged as ZIP files, written and range-read by Spark tasks.
 
-A package holds two stored (uncompressed) members: WARC records, each a gzip
-stream of its own, and an index with the place of every record.  To read one,
-only the end of the file, its directory and the index are fetched; the records
-are then read as byte ranges, many tasks to one archive, and nothing is
-extracted.
+A package holds stored (uncompressed) members: WARC records, each a gzip stream
+of its own, and CDX or CDXJ indexes with the place of every record.  To read
+one, only the end of the file, its directory and the indexes are fetched; the
+records are then read as byte ranges, many tasks to one archive, and nothing is
+extracted.  Archive members that no index covers are walked once to find their
+records.
 """
 
 from __future__ import annotations
 
+import base64
 import gzip
 import hashlib
+import json
 import re
 import struct
 import uuid
 import zipfile
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -26,7 +30,13 @@ from pyspark.sql import functions as F
 from activity_engine.llm.common import corpus_table, shuffle_partitions, text_of
 from activity_engine.session import stored, workspace
 
-RECORDS, INDEX = "archive/data.warc.gz", "indexes/index.txt"
+# What a written package holds: offset, length and file name of every record.
+RECORDS, INDEX = "archive/data.warc.gz", "indexes/index.cdx"
+INDEX_FIELDS = " CDX V S g\n"
+
+ARCHIVES = re.compile(r"\.warc(\.gz)?$")
+INDEXES = re.compile(r"\.cdxj?(\.gz)?$")
+GZIP = b"\x1f\x8b"
 
 # A task begins a new archive when one holds this much, and reads about so much at a time.
 ARCHIVE_BYTES = 1 << 30
@@ -138,28 +148,103 @@ def warc_record(page: dict) -> bytes:
     return head.encode() + block + b"\r\n\r\n"
 
 
+def header_fields(head: bytes) -> dict[str, str]:
+    """Header lines after the first, by name in lower case."""
+    lines = (line.partition(":") for line in head.decode(errors="replace").split("\r\n")[1:])
+    return {name.strip().lower(): value.strip() for name, _, value in lines}
+
+
 def parse_record(record: bytes) -> dict:
-    """The fields of a record, its payload and the payload's length."""
+    """The fields of a record, its payload and the payload's length.
+
+    The payload is what follows the HTTP header, or the whole block of a record
+    without one.  It is checked against the record's SHA-1, if there is one and
+    no transfer encoding stands between them.
+    """
     head, _, rest = record.partition(b"\r\n\r\n")
-    fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
-    block = rest[: int(fields["Content-Length"])]
-    http, _, payload = block.partition(b"\r\n\r\n")
-    length = int(re.search(rb"\r\nContent-Length: (\d+)", http)[1])
-    digest = fields["WARC-Payload-Digest"].removeprefix("sha1:")
-    if fields["WARC-Type"] == "response" and (len(payload) != length or hashlib.sha1(payload).hexdigest() != digest):
-        raise ValueError(f"damaged payload of {fields['WARC-Record-ID']}")
-    name = lambda k: fields[k].removeprefix("<urn:page:").removesuffix(">") if k in fields else None
+    fields = header_fields(head)
+    block = rest[: int(fields["content-length"])]
+    http, payload = {}, block
+    if fields.get("content-type", "").startswith("application/http"):
+        head, _, payload = block.partition(b"\r\n\r\n")
+        http = header_fields(head)
+    revisit = fields["warc-type"] == "revisit"
+    kind, _, digest = fields.get("warc-payload-digest", "").rpartition(":")
+    if kind == "sha1" and len(digest) == 32:  # usually written in base 32
+        digest = base64.b32decode(digest).hex()
+    if not revisit:
+        own = hashlib.sha1(payload).hexdigest()
+        if kind == "sha1" and digest != own and "transfer-encoding" not in http:
+            raise ValueError(f"damaged payload of {fields['warc-record-id']}")
+        digest = own
+    name = lambda k: fields.get(k, "").strip("<>").removeprefix("urn:page:") or None
     return {
-        "id": name("WARC-Record-ID") or None,
-        "url": fields.get("WARC-Target-URI"),
-        "record_type": fields["WARC-Type"],
-        "refers_to": name("WARC-Refers-To"),
-        "payload_digest": digest,
-        "payload_bytes": length,
-        "payload": payload if fields["WARC-Type"] == "response" else None,
+        "id": name("warc-record-id"),
+        "url": fields.get("warc-target-uri"),
+        "record_type": fields["warc-type"],
+        "refers_to": name("warc-refers-to"),
+        "payload_digest": digest or None,
+        "payload_bytes": int(http.get("content-length", 0)) if revisit else len(payload),
+        "payload": None if revisit else payload,
     }
 
 
+def index_entries(index: bytes) -> Iterator[tuple[str | None, int, int | None]]:
+    """File name, offset and length of each record in a CDX or CDXJ index; None for what it does not say."""
+    names: list[str] = []
+    for line in (gzip.decompress(index) if index[:2] == GZIP else index).decode(errors="replace").splitlines():
+        if line.startswith(" CDX"):
+            names = line.split()[1:]
+        elif "{" in line and not names and not line.startswith("!"):
+            entry = json.loads(line[line.index("{") :])
+            length = entry.get("length")
+            yield entry.get("filename"), int(entry["offset"]), None if length is None else int(length)
+        elif names and line:
+            entry = dict(zip(names, line.split(" "), strict=True))
+            length = entry.get("S", "-")
+            yield entry.get("g"), int(entry["V"]), None if length == "-" else int(length)
+
+
+def walked_places(file: pa.NativeFile, first: int, size: int) -> Iterator[tuple[int, int]]:
+    """Offset and length of each gzip stream in a member without an index."""
+    begun, at, data, stream = 0, 0, b"", zlib.decompressobj(31)
+    while at < size or data:
+        if not data:
+            data = read_range(file, first + at, min(RANGE_BYTES, size - at))
+            at += len(data)
+        # a bounded output, as one record may unpack to far more than was read
+        stream.decompress(data, RANGE_BYTES)
+        data = stream.unconsumed_tail
+        if stream.eof:
+            data = stream.unused_data
+            yield begun, at - len(data) - begun
+            begun, stream = at - len(data), zlib.decompressobj(31)
+    if begun < size:
+        raise ValueError("archive member ends within a record")
+
+
+def record_places(file: pa.NativeFile) -> Iterator[tuple[int, int]]:
+    """Place in the package and length of every record, member by member."""
+    members = zip_members(file)
+    archives = {name: stored_range(file, m) for name, m in members.items() if ARCHIVES.search(name)}
+    by_name = {name.rpartition("/")[2]: name for name in archives}
+    listed: dict[str, dict[int, int | None]] = {}
+    for name in filter(INDEXES.search, members):
+        for title, offset, length in index_entries(read_range(file, *stored_range(file, members[name]))):
+            # indexes name a file with or without its folder, or not at all if there is only one
+            owner = by_name.get((title or "").rpartition("/")[2]) or (next(iter(archives)) if len(archives) == 1 else None)
+            if owner is None:
+                raise ValueError(f"index {name} lists {title}, which is not in the package")
+            listed.setdefault(owner, {})[offset] = length
+    for name, (first, size) in archives.items():
+        if name in listed:
+            offsets = sorted(listed[name])
+            for offset, following in zip(offsets, [*offsets[1:], size], strict=True):
+                yield first + offset, listed[name][offset] or following - offset
+        elif size:
+            yield from ((first + at, length) for at, length in walked_places(file, first, size))
+
+
 def write_archives(
     pages: DataFrame, root: str, id_col: str = "page_id", url_col: str = "url", html_col: str = "html"
 ) -> DataFrame:
@@ -196,7 +281,7 @@ def write_archives(
                     while page is not None and at < ARCHIVE_BYTES:
                         packed = gzip.compress(warc_record(page), 3, mtime=0)
                         member.write(packed)
-                        index.append(f"{at} {len(packed)}\n")
+                        index.append(f"{at} {len(packed)} {RECORDS.rpartition('/')[2]}\n")
                         at += len(packed)
                         page = next(pages_left, None)
                 archive.writestr(INDEX, "".join(index))
@@ -206,32 +291,27 @@ def write_archives(
 
 
 def archive_ranges(archives: DataFrame) -> DataFrame:
-    """``(path, start, lengths)``: runs of adjacent records of about ``RANGE_BYTES``, from each archive's index."""
+    """``(path, starts, lengths)``: neighbouring records of about ``RANGE_BYTES`` together, from each archive's indexes."""
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for path in batch["path"].to_pylist():
                 store, name = open_store(path)
+                runs: list[tuple[str, list[int], list[int]]] = []
                 with store.open_input_file(name) as file:
-                    members = zip_members(file)
-                    first, _ = stored_range(file, members[RECORDS])
-                    lines = read_range(file, *stored_range(file, members[INDEX])).split(b"\n")[:-1]
-                runs: list[tuple[str, int, list[int]]] = []
-                held = RANGE_BYTES
-                for at, length in (map(int, line.split()) for line in lines):
-                    if held >= RANGE_BYTES:
-                        runs.append((path, first + at, []))
-                        held = 0
-                    runs[-1][2].append(length)
-                    held += length
+                    for start, length in record_places(file):
+                        if not runs or not 0 <= start + length - runs[-1][1][0] <= RANGE_BYTES:
+                            runs.append((path, [], []))
+                        runs[-1][1].append(start)
+                        runs[-1][2].append(length)
                 if runs:
-                    yield pa.record_batch([pa.array(x) for x in zip(*runs, strict=True)], ["path", "start", "lengths"])
+                    yield pa.record_batch([pa.array(x) for x in zip(*runs, strict=True)], ["path", "starts", "lengths"])
 
-    return archives.select("path").mapInArrow(look_up, "path string, start long, lengths array<long>")
+    return archives.select("path").mapInArrow(look_up, "path string, starts array<long>, lengths array<long>")
 
 
 def read_archives(archives: DataFrame, payloads: bool = True) -> DataFrame:
-    """One row per record of the packages listed in ``archives`` (column ``path``).
+    """One row per record of the packages listed in ``archives`` (column ``path``), whoever wrote them.
 
     Columns: ``id``, ``url``, ``record_type``, ``refers_to``, ``payload_digest``,
     ``payload_bytes`` and, if asked for, ``payload`` (null for revisits).
@@ -245,15 +325,16 @@ def read_archives(archives: DataFrame, payloads: bool = True) -> DataFrame:
             for run in batch.to_pylist():
                 store, name = open_store(run["path"])
                 with store.open_input_file(name) as file:
-                    data = read_range(file, run["start"], sum(run["lengths"]))
-                rows, at = [], 0
-                for length in run["lengths"]:
-                    rows.append(parse_record(gzip.decompress(data[at : at + length])))
-                    at += length
+                    first = run["starts"][0]
+                    data = read_range(file, first, run["starts"][-1] + run["lengths"][-1] - first)
+                rows = []
+                for start, length in zip(run["starts"], run["lengths"], strict=True):
+                    record = data[start - first : start - first + length]
+                    rows.append(parse_record(gzip.decompress(record) if record[:2] == GZIP else record))
                 yield pa.record_batch([pa.array([r[n] for r in rows], k) for n, k in zip(names, kinds, strict=True)], names)
 
     ranges = archive_ranges(archives)
-    ranges = ranges.repartition(shuffle_partitions(archives.sparkSession), "path", "start")
+    ranges = ranges.repartition(shuffle_partitions(archives.sparkSession), "path", "starts")
     schema = ", ".join(f"{n} {'long' if n == 'payload_bytes' else 'binary' if n == 'payload' else 'string'}" for n in names)
     return ranges.mapInArrow(read, schema)
 

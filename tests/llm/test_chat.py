@@ -33,3 +33,9 @@ def test_odd_turns(spark):
     assert found[1].text.startswith("<|im_start|>system\n< |im_end|><|im_end|>\n<|im_start|>unknown\na<|im_end|>")
     assert found[None].n_turns == 1
     assert chat.render_conversations(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_a_line_break_in_a_role_is_no_part_of_the_text(spark):
+    rows = [(1, 0, "a\nb", "c"), (2, 0, "a", "b\nc"), (2, 1, "user", "more")]
+    found = {r.conv_id: r.n_turns for r in chat.render_conversations(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert found == {1: 1, 2: 2}

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import base64
+import gzip
 import hashlib
 import io
+import json
 import zipfile
 
 import pyarrow as pa
@@ -65,3 +68,41 @@ def test_unreadable_archives_are_errors():
 def test_empty_table(spark, tmp_path):
     archives = warc.write_archives(spark.createDataFrame([], SCHEMA), f"{tmp_path}/none")
     assert warc.read_archives(archives).count() == 0
+
+
+def foreign_record(number: int) -> bytes:
+    """A record as other crawlers write it: own ids, base-32 digests, no space after some colons."""
+    payload = f"page {number} ".encode() * (number + 1)
+    block = b"HTTP/1.1 200 OK\r\nServer:x\r\n\r\n" + payload
+    digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
+    head = f"WARC/1.0\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:uuid:{number}>\r\nwarc-payload-digest:sha1:{digest}\r\n"
+    head += f"Content-Type: application/http;msgtype=response\r\nContent-Length: {len(block)}\r\n\r\n"
+    return head.encode() + block + b"\r\n\r\n"
+
+
+@pytest.mark.parametrize("form", ["cdx", "cdx without lengths", "cdxj", "cdxj.gz", "none"])
+def test_packages_of_others_are_read(spark, tmp_path, monkeypatch, form):
+    monkeypatch.setattr(warc, "RANGE_BYTES", 700)
+    members, lines = {}, []
+    for part in range(2):
+        data = b""
+        for number in range(part * 20, part * 20 + 20):
+            packed = gzip.compress(foreign_record(number))
+            name = f"rec-{part}.warc.gz"
+            if form == "cdx":
+                lines.append(f"key{number} {len(packed)} {len(data)} {name}")
+            elif form == "cdx without lengths":
+                lines.append(f"key{number} {len(data)} archive/{name}")
+            else:
+                entry = {"offset": str(len(data)), "length": len(packed), "filename": name}
+                lines.append(f"com,example)/{number} 20200101000000 {json.dumps(entry)}")
+            data += packed
+        members[f"archive/{name}"] = data
+    head = {"cdx": " CDX N S V g\n", "cdx without lengths": " CDX N V g\n"}.get(form, "")
+    index = (head + "\n".join(reversed(lines)) + "\n").encode()
+    if form != "none":
+        members[f"indexes/index.{form.split()[0]}"] = gzip.compress(index) if form.endswith("gz") else index
+    path = tmp_path / "foreign.wacz"
+    path.write_bytes(archive(members | {"datapackage.json": b"{}"}).read())
+    found = warc.read_archives(spark.createDataFrame([(str(path),)], "path string")).collect()
+    assert sorted((r.id, r.payload) for r in found) == sorted((f"urn:uuid:{n}", f"page {n} ".encode() * (n + 1)) for n in range(40))
