@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from activity_engine.operators import gold, identities
+from activity_engine.operators import gold, identities, influence, silver
 from activity_engine.operators import people as ops
 from activity_engine.plans.silver import FLATTEN_COMMITS_CTE, SILVER_COMMITS_CTES, flat_commits, silver_commit_rows, with_ctes
 from activity_engine.session import configure
@@ -119,3 +120,10 @@ def bus_factor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Smallest number of authors with half of each repository's attributed commits."""
     configure(spark)
     return ops.bus_factor(gold.author_total_commits(silver_commit_rows(spark, data_dir)))
+
+
+def author_influence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Standing of every author who is not a bot, across all repositories."""
+    configure(spark)
+    bots = tables.contributor_records(spark, data_dir).filter("type = 'Bot'").select(F.col("login").alias("author_login")).distinct()
+    return influence.author_influence(silver.lossless_commit_dedup(flat_commits(spark, data_dir)), bots)
