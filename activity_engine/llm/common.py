@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from activity_engine.session import configure, stored
 from activity_engine.sources.tables import read_table
 
-# Texts can be long, so few go to a Python worker at a time.
+# Texts can be long, so few go to a Python worker at a time, and fewer the longer they are.
 ARROW_ROWS = "1000"
+ARROW_BYTES = "4m"
 
 # Tasks of one shuffle take their count from the session.
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
@@ -23,6 +24,7 @@ def prepare(spark: SparkSession) -> SparkSession:
     """Pin the session settings that the operators rely on."""
     configure(spark)
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", ARROW_ROWS)
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", ARROW_BYTES)
     return spark
 
 
