@@ -261,3 +261,15 @@ def test_number_rows_spreads_exact_copies(spark):
     assert sorted(r.position for r in got) == list(range(1, 9001))
     ordered = [(r.k, r.s) for r in sorted(got, key=lambda r: r.position)]
     assert ordered == sorted(ordered)
+
+
+def test_pages_are_written_in_place_and_other_files_cleared(spark, tmp_path):
+    parts = ["org", "extract_date", "source", "repo"]
+    rows = [("acme", DAY, "commits", r, p, f"[{p}]") for r, p in (("a:b c%20é", 1), ("a:b c%20é", 2), ("kept", 1))]
+    pages = spark.createDataFrame(rows, "org string, extract_date date, source string, repo string, page int, value string")
+    pages_io.write_pages(pages, str(tmp_path), parts)
+    folder = tmp_path / "org=acme" / f"extract_date={DAY}" / "source=commits" / "repo=a%3Ab c%2520é"
+    assert [(f.name, f.read_text()) for f in sorted(folder.iterdir())] == [("part-00000001.json", "[1]"), ("part-00000002.json", "[2]")]
+    pages_io.write_pages(pages.filter("page = 1 AND repo <> 'kept'").withColumn("value", F.lit("[3]")), str(tmp_path), parts)
+    listed = {landing_page.repo: landing_page.value.strip() for landing_page in landing.page_files(pages_io.list_landing(spark, str(tmp_path))).collect()}
+    assert listed == {"a:b c%20é": "[3]", "kept": "[1]"}
