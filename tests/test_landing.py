@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import random
+import uuid
 
 import pytest
 from pyspark.sql import functions as F
@@ -273,3 +274,25 @@ def test_pages_are_written_in_place_and_other_files_cleared(spark, tmp_path):
     pages_io.write_pages(pages.filter("page = 1 AND repo <> 'kept'").withColumn("value", F.lit("[3]")), str(tmp_path), parts)
     listed = {landing_page.repo: landing_page.value.strip() for landing_page in landing.page_files(pages_io.list_landing(spark, str(tmp_path))).collect()}
     assert listed == {"a:b c%20é": "[3]", "kept": "[1]"}
+
+
+_PARTS = ["org", "extract_date", "source", "repo"]
+
+
+def _built_pages(spark, *rows):
+    rows = [("acme", DAY, "commits", *row) for row in rows]
+    return spark.createDataFrame(rows, "org string, extract_date date, source string, repo string, page int, value string")
+
+
+def test_pages_are_built_once_when_others_are_landed_already(spark, tmp_path):
+    pages_io.write_pages(_built_pages(spark, ("a", 1, "[1]")), f"{tmp_path}/landing", _PARTS)
+    (tmp_path / "built").mkdir()
+
+    def note(batches):
+        (tmp_path / "built" / uuid.uuid4().hex).touch()
+        yield from batches
+
+    pages = _built_pages(spark, ("b", 1, "[2]")).coalesce(1)
+    pages_io.write_pages(pages.mapInArrow(note, pages.schema), f"{tmp_path}/landing", _PARTS)
+    assert len(list((tmp_path / "built").iterdir())) == 1
+    assert len(_pages(spark, f"{tmp_path}/landing", "commits")) == 2
