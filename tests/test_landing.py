@@ -296,3 +296,24 @@ def test_pages_are_built_once_when_others_are_landed_already(spark, tmp_path):
     pages_io.write_pages(pages.mapInArrow(note, pages.schema), f"{tmp_path}/landing", _PARTS)
     assert len(list((tmp_path / "built").iterdir())) == 1
     assert len(_pages(spark, f"{tmp_path}/landing", "commits")) == 2
+
+
+def test_partitions_with_null_or_encoded_names_are_cleared(spark, tmp_path):
+    first = _built_pages(spark, ("a b%", 1, "[1]"), ("a b%", 2, "[2]"), (None, 1, "[3]"), (None, 2, "[4]"), ("c", 1, "[5]"))
+    pages_io.write_pages(first, str(tmp_path), _PARTS)
+    pages_io.write_pages(first.filter("page = 1").withColumn("value", F.lit("[]")), str(tmp_path), _PARTS)
+    assert [p.value.strip() for p in _pages(spark, str(tmp_path), "commits")] == ["[]"] * 3
+
+
+def test_rerun_does_not_compare_all_pairs_of_partitions(spark, tmp_path, monkeypatch):
+    plans, overwrite = [], pages_io._overwrite
+
+    def noted(pages, *args):
+        plans.append(pages._jdf.queryExecution().executedPlan().toString())
+        overwrite(pages, *args)
+
+    monkeypatch.setattr(pages_io, "_overwrite", noted)
+    commits = frame(spark, "commits", [commit("r", f"{i:040d}", "2026-05-10T00:00:00Z") for i in range(150)])
+    land.land_commits(commits, str(tmp_path))
+    land.land_commits(commits.limit(50), str(tmp_path))
+    assert len(plans) == 1 and "NestedLoop" not in plans[0]
