@@ -86,6 +86,14 @@ def test_messages_are_found_and_replaced(spark, tmp_path):
     assert [(r.query, r.rank, r.sha) for r in found] == [("Leak", 1, "s4"), ("Leak", 2, "s1"), ("memory leak", 1, "s1"), ("memory leak", 2, "s4")]
 
 
+def test_only_smaller_messages_replace_and_words_stand_without_shas(spark, tmp_path):
+    root = str(tmp_path)
+    assert [search.add_messages(flat(spark, commit("r", "s1", message=m)), root) for m in ("cherry", "apple", "banana", "aa aa")] == [1, 1, 0, 1]
+    found = search.search_messages(spark, root, ["cherry", "apple", "banana", "aa"]).collect()
+    assert [(r.query, r.rank, r.sha) for r in found] == [("aa", 1, "s1")]
+    assert "sha" not in spark.read.parquet(f"{root}/words").columns
+
+
 def test_reach_is_close_to_the_exact_count(spark, tmp_path):
     monday = dt.datetime(2026, 1, 5)
     rows = [("o", f"dev{(i * 37 + w * 200) % 3000}", monday + dt.timedelta(weeks=w)) for w in (0, 1, 2, 5, 13) for i in range(1000)]
