@@ -15,6 +15,7 @@ from activity_engine.operators import land, landing, merge, silver
 from activity_engine.operators.numbering import number_as_read, number_rows, range_sorted
 from activity_engine.sources import landing as pages_io
 from activity_engine.sources import tables
+from activity_engine.sources.files import list_files
 
 
 def test_number_rows_matches_brute_force_with_a_hot_group(spark):
@@ -104,6 +105,19 @@ def test_scan_reads_hand_written_pages(spark, tmp_path):
     assert s2.author_login is None and s2.commit_author_date is None
 
 
+def test_a_scan_lists_only_its_source_and_only_once(spark, tmp_path):
+    snapshot = tmp_path / "org=acme" / "extract_date=2026-05-15"
+    _write(snapshot / "source=commits" / "repo=r" / "page=001.json", '[{"sha": "s1"}]')
+    _write(snapshot / "source=repos" / "page=001.json", "[]")
+    _write(tmp_path / "org=idle" / "extract_date=2026-05-15" / "source=repos" / "page=001.json", "[]")
+    listed = list_files(spark, str(tmp_path), below="/source=commits").collect()
+    assert [r.path for r in listed] == [f"file:{snapshot}/source=commits/repo=r/page=001.json"]
+    commits, payloads = pages_io.scan_commits(spark, str(tmp_path)), pages_io.read_payloads(spark, str(tmp_path), "commits")
+    _write(snapshot / "source=commits" / "repo=r" / "page=002.json", '[{"sha": "landed later"}]')
+    assert [r.sha for r in commits.collect()] == ["s1"]
+    assert [r.payload for r in payloads.collect()] == ['{"sha": "s1"}']
+
+
 def test_malformed_page_fails_the_scan(spark, tmp_path):
     base = tmp_path / "org=acme" / "extract_date=2026-05-15" / "source=repos"
     _write(base / "page=001.json", '[{"id": 1, "name": "a"}, {"id": 2,')
